@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from zonal.functions.crs import albers_to_lonlat, is_albers
 from zonal.functions.geometry import strictly_inside_sql
 
-DEFAULT_CELL_SIZE = 0.1
+DEFAULT_CELL_SIZE = None
+# With no cell size given, cells are a tenth of the median zone extent.
+CELLS_PER_ZONE = 10
 # Cells a zone's boundary touches are found with this much slack, so rounding
 # in the clipped edge ends can only add boundary cells, never miss one.
 _PAD = 1e-9
-# Index entries (cell candidates plus edges) allowed in a broadcast.
-DEFAULT_BROADCAST_ENTRIES = 5_000_000
+# Index entries (cell candidates plus edges, about 40 bytes each) allowed in a broadcast.
+DEFAULT_BROADCAST_ENTRIES = 2_000_000
 
 
 def zones_lonlat(zones: DataFrame) -> DataFrame:
@@ -62,7 +64,22 @@ def _cell(v: Column, size: float) -> Column:
     return F.floor(v / F.lit(size)).cast("int")
 
 
-def build_zone_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+def choose_cell_size(zones: DataFrame, cells_per_zone: int = CELLS_PER_ZONE) -> float:
+    """A grid cell size from the zone layer: the median zone extent over ``cells_per_zone``.
+
+    Rounded to two significant digits so reruns pick the same grid. Finer
+    cells make more points skip the exact test; coarser cells keep the index small.
+    """
+    prof = zone_geometry_profile(zones_lonlat(zones))
+    extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+    median = prof.agg(F.percentile_approx(extent, 0.5).alias("m")).first()["m"]
+    if not median or median <= 0:
+        return 0.1
+    raw = median / cells_per_zone
+    return float(f"{raw:.2g}")
+
+
+def build_zone_index(zones: DataFrame, cell_size: float) -> DataFrame:
     """Grid index of the zone layer: one row per cell (r, c) with its candidate zones.
 
     Columns: r int, c int, cands array<struct<GEOID, NAME, interior, edges>>,
@@ -133,7 +150,7 @@ def index_entries(index: DataFrame) -> int:
 
 
 def point_zone_matches(points: DataFrame, index: DataFrame, x: str = "longitude",
-                       y: str = "latitude", cell_size: float = DEFAULT_CELL_SIZE,
+                       y: str = "latitude", cell_size: float = 0.1,
                        broadcast: bool = True) -> DataFrame:
     """Add ``matches`` = array of (GEOID, NAME) of every zone strictly containing the point.
 
@@ -151,14 +168,20 @@ def point_zone_matches(points: DataFrame, index: DataFrame, x: str = "longitude"
     return joined.withColumn("matches", matches).drop("_r", "_c", "cands")
 
 
-def prepare_index(zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
-                  max_entries: int = DEFAULT_BROADCAST_ENTRIES) -> tuple[DataFrame, bool]:
-    """Build and checkpoint the zone index; return it and whether it may be broadcast."""
+def prepare_index(zones: DataFrame, cell_size: float | None = DEFAULT_CELL_SIZE,
+                  max_entries: int = DEFAULT_BROADCAST_ENTRIES) -> tuple[DataFrame, bool, float]:
+    """Build and checkpoint the zone index.
+
+    Returns the index, whether its measured size allows a broadcast, and the
+    cell size used. The checkpoint goes to the shared checkpoint folder, so
+    a lost executor never forces the index to be rebuilt from the zones.
+    """
     from zonal.session import shared_dir
 
     shared_dir(zones.sparkSession)
-    index = build_zone_index(zones, cell_size).checkpoint(eager=True)
-    return index, index_entries(index) <= max_entries
+    g = cell_size or choose_cell_size(zones)
+    index = build_zone_index(zones, g).checkpoint(eager=True)
+    return index, index_entries(index) <= max_entries, g
 
 
 def assign_zones(points: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
@@ -167,8 +190,8 @@ def assign_zones(points: DataFrame, zones: DataFrame, cell_size: float = DEFAULT
 
     Adds ``county_code`` (GEOID text) and ``county_name`` (NAME) to the point columns.
     """
-    index, small = prepare_index(zones, cell_size)
-    matched = point_zone_matches(points, index, x, y, cell_size, broadcast=small)
+    index, small, g = prepare_index(zones, cell_size)
+    matched = point_zone_matches(points, index, x, y, g, broadcast=small)
     return (matched.withColumn("m", F.explode_outer("matches"))
             .withColumn("county_code", F.col("m.GEOID"))
             .withColumn("county_name", F.col("m.NAME"))
@@ -178,8 +201,8 @@ def assign_zones(points: DataFrame, zones: DataFrame, cell_size: float = DEFAULT
 def spatial_join(points: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
                  x: str = "longitude", y: str = "latitude") -> DataFrame:
     """Inner point-in-polygon join: one row per (point, containing zone) with GEOID."""
-    index, small = prepare_index(zones, cell_size)
-    matched = point_zone_matches(points, index, x, y, cell_size, broadcast=small)
+    index, small, g = prepare_index(zones, cell_size)
+    matched = point_zone_matches(points, index, x, y, g, broadcast=small)
     return (matched.withColumn("m", F.explode("matches"))
             .withColumn("GEOID", F.col("m.GEOID")).drop("matches", "m"))
 
