@@ -3,7 +3,8 @@
 A window ordered over a whole DataFrame runs in one task. ``global_position``
 numbers rows 1..n in a given order with range partitioning instead: every
 partition numbers its own rows, and only one small row per partition is
-combined to find each partition's offset.
+combined to find each partition's offset. The range-partitioned rows are
+checkpointed once so both uses see the same partitioning.
 """
 
 from __future__ import annotations
@@ -17,9 +18,15 @@ from zonal.functions.sizing import join_small
 def global_position(df: DataFrame, order: list[Column], name: str = "position",
                     partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based rank of each row in ``order`` (ties get distinct numbers)."""
+    from zonal.session import shared_dir
+
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from a sample; checkpointing fixes each row's partition
+    # so the per-partition counts and the local numbers agree.
+    ranged = (df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
