@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALBERS_CODE = "EPSG:5070"
@@ -119,3 +119,42 @@ def albers_to_lonlat(x: Column, y: Column, params: AlbersParams = CONUS_ALBERS)
         + F.lit(1 / (2 * e)) * F.log((F.lit(1.0) - F.lit(e) * s) / (F.lit(1.0) + F.lit(e) * s)))
     phi = phi0 + step
     return lon, F.degrees(phi)
+
+
+def with_albers_lonlat(df: DataFrame, x: str, y: str, lon: str, lat: str,
+                       mask: Column | None = None, params: AlbersParams = CONUS_ALBERS) -> DataFrame:
+    """Add ``lon``/``lat`` from projected ``x``/``y`` columns, staged as named steps.
+
+    Each intermediate value is its own projected column, used several times
+    by the next step, so the optimizer keeps the steps apart and every
+    trigonometric term is evaluated once per row. Rows outside ``mask`` get NULL.
+    """
+    n, c, rho0, q_pole = params.constants()
+    a, e2, e = params.a, params.e2, params.e
+    sign = 1.0 if n > 0 else -1.0
+    xs = F.col(x) - F.lit(params.false_easting)
+    if mask is not None:
+        xs = F.when(mask, xs)
+    tmp = ["_a_x", "_a_dy", "_a_rho", "_a_q", "_a_beta", "_a_phi0", "_a_s"]
+    out = df.withColumns({"_a_x": xs, "_a_dy": F.lit(rho0) - (F.col(y) - F.lit(params.false_northing))})
+    out = out.withColumns({
+        "_a_rho": F.sqrt(F.col("_a_x") * F.col("_a_x") + F.col("_a_dy") * F.col("_a_dy")),
+        lon: F.lit(params.lon0) + F.degrees(
+            F.atan2(F.lit(sign) * F.col("_a_x"), F.lit(sign) * F.col("_a_dy")) / F.lit(n))})
+    out = out.withColumn("_a_q", (F.lit(c) - F.col("_a_rho") * F.col("_a_rho") * F.lit(n * n / (a * a)))
+                         / F.lit(n))
+    out = out.withColumn("_a_beta", F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
+                                                                          F.col("_a_q") / F.lit(q_pole)))))
+    c2 = e2 / 3 + 31 * e2 ** 2 / 180 + 517 * e2 ** 3 / 5040
+    c4 = 23 * e2 ** 2 / 360 + 251 * e2 ** 3 / 3780
+    c6 = 761 * e2 ** 3 / 45360
+    beta = F.col("_a_beta")
+    out = out.withColumn("_a_phi0", beta + F.lit(c2) * F.sin(beta * 2) + F.lit(c4) * F.sin(beta * 4)
+                         + F.lit(c6) * F.sin(beta * 6))
+    out = out.withColumn("_a_s", F.sin("_a_phi0"))
+    s_, phi0, q = F.col("_a_s"), F.col("_a_phi0"), F.col("_a_q")
+    one_minus = F.lit(1.0) - F.lit(e2) * s_ * s_
+    step = (one_minus * one_minus / (F.cos(phi0) * 2)) * (
+        q / F.lit(1 - e2) - s_ / one_minus
+        + F.lit(1 / (2 * e)) * F.log((F.lit(1.0) - F.lit(e) * s_) / (F.lit(1.0) + F.lit(e) * s_)))
+    return out.withColumn(lat, F.degrees(phi0 + step)).drop(*tmp)

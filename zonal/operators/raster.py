@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonal.functions.crs import albers_to_lonlat, crs_kind, is_albers, is_supported
+from zonal.functions.crs import crs_kind, is_albers, is_supported, with_albers_lonlat
 from zonal.functions.sizing import join_small
 
 LAYERS = ("domestic", "public")
@@ -71,8 +71,8 @@ def reproject_points(files: DataFrame, pixels: DataFrame) -> DataFrame:
     albers = files.where(is_albers(F.col("crs"))).select("path")
     centres = join_small(pixel_centers(files, pixels), albers, ["path"], "left_semi",
                          FILE_BROADCAST_ROWS)
-    lon, lat = albers_to_lonlat(F.col("x"), F.col("y"))
-    return centres.select("path", "row", "col", lon.alias("longitude"), lat.alias("latitude"))
+    return with_albers_lonlat(centres, "x", "y", "longitude", "latitude").select(
+        "path", "row", "col", "longitude", "latitude")
 
 
 def valid_pixels(files: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -94,12 +94,12 @@ def locate(df: DataFrame) -> DataFrame:
     """Add longitude/latitude of the pixel centre; Albers files are inverse-projected."""
     t, row, col = F.col("transform"), F.col("row"), F.col("col")
     x, y = centre_x(t, row, col), centre_y(t, row, col)
-    df = df.withColumns({"_x": x, "_y": y})
-    lon, lat = albers_to_lonlat(F.col("_x"), F.col("_y"))
     albers = is_albers(F.col("crs"))
-    return (df.withColumn("longitude", F.when(albers, lon).otherwise(F.col("_x")))
-            .withColumn("latitude", F.when(albers, lat).otherwise(F.col("_y")))
-            .drop("_x", "_y"))
+    df = df.withColumns({"_x": x, "_y": y, "_albers": albers})
+    df = with_albers_lonlat(df, "_x", "_y", "_lon", "_lat", mask=F.col("_albers"))
+    return (df.withColumn("longitude", F.when(F.col("_albers"), F.col("_lon")).otherwise(F.col("_x")))
+            .withColumn("latitude", F.when(F.col("_albers"), F.col("_lat")).otherwise(F.col("_y")))
+            .drop("_x", "_y", "_lon", "_lat", "_albers"))
 
 
 def pixel_points(files: DataFrame, pixels: DataFrame) -> DataFrame:

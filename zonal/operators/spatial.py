@@ -168,20 +168,30 @@ def point_zone_matches(points: DataFrame, index: DataFrame, x: str = "longitude"
     return joined.withColumn("matches", matches).drop("_r", "_c", "cands")
 
 
+# Checkpointed indexes of this process, by session, zone-plan hash and requested cell size.
+_INDEX_CACHE: dict[tuple, tuple[DataFrame, int, float]] = {}
+
+
 def prepare_index(zones: DataFrame, cell_size: float | None = DEFAULT_CELL_SIZE,
                   max_entries: int = DEFAULT_BROADCAST_ENTRIES) -> tuple[DataFrame, bool, float]:
     """Build and checkpoint the zone index.
 
     Returns the index, whether its measured size allows a broadcast, and the
     cell size used. The checkpoint goes to the shared checkpoint folder, so
-    a lost executor never forces the index to be rebuilt from the zones.
+    a lost executor never forces the index to be rebuilt from the zones; jobs
+    of one session over the same zone layer reuse it.
     """
     from zonal.session import shared_dir
 
-    shared_dir(zones.sparkSession)
-    g = cell_size or choose_cell_size(zones)
-    index = build_zone_index(zones, g).checkpoint(eager=True)
-    return index, index_entries(index) <= max_entries, g
+    spark = zones.sparkSession
+    shared_dir(spark)
+    key = (id(spark), zones.semanticHash(), cell_size)
+    if key not in _INDEX_CACHE:
+        g = cell_size or choose_cell_size(zones)
+        index = build_zone_index(zones, g).checkpoint(eager=True)
+        _INDEX_CACHE[key] = (index, index_entries(index), g)
+    index, entries, g = _INDEX_CACHE[key]
+    return index, entries <= max_entries, g
 
 
 def assign_zones(points: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
