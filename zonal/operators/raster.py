@@ -233,3 +233,79 @@ def require_clean_inputs(checks: DataFrame,
     if bad:
         detail = ", ".join(f"{k}={v}" for k, v in sorted(bad.items()))
         raise ValueError(f"raster inputs violate blocking rules: {detail}")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# queries above whose result plain SQL can state; the tests compare both.
+RASTER_SCAN_SQL = """
+SELECT DISTINCT p.path, f.layer, p."row", p.col, p.value
+FROM raster_pixels p JOIN raster_files f ON p.path = f.path
+WHERE p.band = 1
+"""
+
+PIXEL_CENTERS_SQL = """
+SELECT DISTINCT p.path, p."row", p.col,
+       f.transform[1] * (p.col + 0.5::DOUBLE) + f.transform[2] * (p."row" + 0.5::DOUBLE) + f.transform[3] AS x,
+       f.transform[4] * (p.col + 0.5::DOUBLE) + f.transform[5] * (p."row" + 0.5::DOUBLE) + f.transform[6] AS y
+FROM raster_pixels p JOIN raster_files f ON p.path = f.path
+WHERE p.band = 1
+"""
+
+RASTER_INVENTORY_SQL = """
+WITH px AS (
+    SELECT path, "row", col, count(*) AS n, any_value(value) AS v
+    FROM raster_pixels WHERE band = 1 GROUP BY path, "row", col),
+per_file AS (
+    SELECT px.path, sum(n) AS delivered, count(*) AS pixels,
+           count_if(isnan(v)) AS nan_p,
+           count_if(NOT isnan(v) AND f.nodata IS NOT NULL AND v = f.nodata) AS nod
+    FROM px JOIN raster_files f ON px.path = f.path GROUP BY px.path)
+SELECT f.path, f.layer, f.height, f.width,
+       CASE WHEN f.crs IS NULL THEN 'none' WHEN upper(trim(f.crs)) = 'EPSG:5070' THEN 'albers'
+            ELSE 'geographic' END AS crs_kind,
+       f.nodata,
+       coalesce(delivered, 0)::BIGINT AS delivered_rows, coalesce(pixels, 0)::BIGINT AS pixels,
+       coalesce(nan_p, 0)::BIGINT AS nan_pixels, coalesce(nod, 0)::BIGINT AS nodata_pixels,
+       (coalesce(pixels, 0) - coalesce(nan_p, 0) - coalesce(nod, 0))::BIGINT AS valid_pixels,
+       (coalesce(delivered, 0) - coalesce(pixels, 0))::BIGINT AS repeated_rows
+FROM raster_files f LEFT JOIN per_file USING (path)
+"""
+
+PIXEL_DUPLICATES_SQL = """
+WITH k AS (SELECT path, band, "row", col, count(*) AS n FROM raster_pixels GROUP BY path, band, "row", col)
+SELECT path, band, sum(n)::BIGINT AS delivered_rows, count(*)::BIGINT AS pixels,
+       (sum(n) - count(*))::BIGINT AS repeated_rows, count_if(n > 1)::BIGINT AS repeated_pixels
+FROM k GROUP BY path, band HAVING count_if(n > 1) > 0
+"""
+
+ORPHAN_PIXELS_SQL = """
+WITH k AS (
+    SELECT path, band, "row", col, count(*) AS n FROM raster_pixels
+    WHERE path NOT IN (SELECT path FROM raster_files) GROUP BY path, band, "row", col)
+SELECT path, band, sum(n)::BIGINT AS delivered_rows, count(*)::BIGINT AS pixels,
+       max("row")::INT AS max_row, max(col)::INT AS max_col
+FROM k GROUP BY path, band
+"""
+
+RASTER_CHECKS_SQL = """
+WITH px AS (
+    SELECT p.*, f.path IS NOT NULL AS reg, f.height, f.width, f.nodata
+    FROM raster_pixels p LEFT JOIN raster_files f ON p.path = f.path),
+k AS (
+    SELECT path, band, "row", col, count(*) AS n, count(DISTINCT value) AS nv
+    FROM raster_pixels GROUP BY path, band, "row", col)
+SELECT 'unknown_layer' AS rule,
+       (SELECT count(*) FROM raster_files WHERE layer IS NULL OR layer NOT IN ('domestic', 'public'))::BIGINT AS violations
+UNION ALL SELECT 'unsupported_crs',
+       (SELECT count(*) FROM raster_files WHERE crs IS NOT NULL
+          AND upper(trim(crs)) NOT IN ('EPSG:5070', 'EPSG:4326', 'EPSG:4269')
+          AND NOT starts_with(trim(crs), '+proj=longlat'))::BIGINT
+UNION ALL SELECT 'bad_class',
+       (SELECT count(*) FROM px WHERE reg AND band = 1 AND NOT isnan(value)
+          AND (nodata IS NULL OR value <> nodata) AND value NOT IN (1, 2, 3, 4))::BIGINT
+UNION ALL SELECT 'off_grid',
+       (SELECT count(*) FROM px WHERE reg AND ("row" < 0 OR "row" >= height OR col < 0 OR col >= width))::BIGINT
+UNION ALL SELECT 'orphan_rows', (SELECT count(*) FROM px WHERE NOT reg)::BIGINT
+UNION ALL SELECT 'repeated_rows', (SELECT coalesce(sum(n - 1), 0) FROM k)::BIGINT
+UNION ALL SELECT 'conflicting_repeats', (SELECT count(*) FROM k WHERE nv > 1)::BIGINT
+"""

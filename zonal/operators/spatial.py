@@ -252,3 +252,26 @@ def zone_checks(zones: DataFrame) -> DataFrame:
         (F.count("GEOID") - F.count_distinct("GEOID")).cast("bigint").alias("repeated_geoid"))
     stack = ", ".join(f"'{r}', coalesce({r}, 0L)" for r in ZONE_RULES)
     return totals.selectExpr(f"stack({len(ZONE_RULES)}, {stack}) as (rule, violations)")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+ZONE_GEOMETRY_PROFILE_SQL = """
+SELECT GEOID, NAME, len(rings)::INT AS rings, len(flatten(rings))::BIGINT AS vertices,
+       list_min(list_transform(flatten(rings), lambda p: p.x)) AS min_x,
+       list_min(list_transform(flatten(rings), lambda p: p.y)) AS min_y,
+       list_max(list_transform(flatten(rings), lambda p: p.x)) AS max_x,
+       list_max(list_transform(flatten(rings), lambda p: p.y)) AS max_y
+FROM zones
+"""
+
+ZONE_CHECKS_SQL = """
+WITH r AS (SELECT unnest(rings) AS ring FROM zones)
+SELECT 'open_ring' AS rule,
+       (SELECT count(*) FROM r WHERE len(ring) > 0
+          AND (ring[1].x <> ring[len(ring)].x OR ring[1].y <> ring[len(ring)].y))::BIGINT AS violations
+UNION ALL SELECT 'short_ring', (SELECT count(*) FROM r WHERE len(ring) < 4)::BIGINT
+UNION ALL SELECT 'bad_geoid', (SELECT count(*) FROM zones WHERE NOT coalesce(regexp_full_match(GEOID, '[0-9]{5}'), false))::BIGINT
+UNION ALL SELECT 'state_mismatch', (SELECT count(*) FROM zones WHERE STATEFP IS DISTINCT FROM substr(GEOID, 1, 2))::BIGINT
+UNION ALL SELECT 'null_name', (SELECT count(*) FROM zones WHERE NAME IS NULL)::BIGINT
+UNION ALL SELECT 'repeated_geoid', (SELECT count(GEOID) - count(DISTINCT GEOID) FROM zones)::BIGINT
+"""

@@ -121,3 +121,15 @@ def export_lines(exports: DataFrame) -> DataFrame:
         (F.col("pos") == first).alias("is_header"),
         _split_fields(F.col("raw"), F.col("kind")).alias("fields"),
         (quotes % 2 == 0).alias("balanced"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+EXPORT_VERSIONS_SQL = """
+SELECT path, modified,
+       (row_number() OVER w)::INT AS version,
+       row_number() OVER w = 1 AS is_current,
+       octet_length(content)::BIGINT AS bytes,
+       CASE WHEN lead(content) OVER w IS NULL THEN NULL ELSE content <> lead(content) OVER w END AS changed
+FROM exports
+WINDOW w AS (PARTITION BY path ORDER BY modified DESC)
+"""
