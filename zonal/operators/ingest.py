@@ -26,6 +26,53 @@ FILE_ROWS = 1_000_000
 OUTCOME_COLUMNS = ("County_Code", "Population", "Crude_Rate")
 
 
+class ExportFolder:
+    """One parse of an export folder, shared by every report built from it.
+
+    The decoded lines are checkpointed once (to the shared checkpoint folder),
+    so header, metadata, row-rule and status plans read them instead of
+    decoding and splitting every file again.
+    """
+
+    def __init__(self, exports: DataFrame):
+        self.exports = exports
+        self._lines = None
+        self._status = None
+
+    @property
+    def lines(self) -> DataFrame:
+        if self._lines is None:
+            from zonal.session import shared_dir
+            shared_dir(self.exports.sparkSession)
+            self._lines = export_lines(self.exports).checkpoint(eager=True)
+        return self._lines
+
+    @property
+    def columns(self) -> DataFrame:
+        return header_columns(self.lines)
+
+    @property
+    def meta(self) -> DataFrame:
+        return _file_meta(self.lines, self.columns)
+
+    @property
+    def rows(self) -> DataFrame:
+        rows = join_small(self.lines.where(~F.col("is_header")), self.meta, ["file_name"], "inner", FILE_ROWS)
+        return rows.withColumn("kept", _kept(F.col("kind"), F.col("fields"), F.col("code_pos")))
+
+    @property
+    def status(self) -> DataFrame:
+        if self._status is None:
+            from zonal.session import shared_dir
+            shared_dir(self.exports.sparkSession)
+            self._status = _status(self).checkpoint(eager=True)
+        return self._status
+
+
+def as_folder(exports) -> ExportFolder:
+    return exports if isinstance(exports, ExportFolder) else ExportFolder(exports)
+
+
 def is_missing(value: Column) -> Column:
     return value.isNull() | (value == "") | value.isin(*MISSING_TOKENS)
 
@@ -38,8 +85,9 @@ def clean_table_name(file_name: Column) -> Column:
     return F.when(name == "", F.lit("table")).otherwise(name)
 
 
-def table_names(exports: DataFrame) -> DataFrame:
+def table_names(exports) -> DataFrame:
     """Table name of each manifest file and whether another file gives the same name."""
+    exports = as_folder(exports).exports
     manifest = export_manifest(exports).withColumn("table_name", clean_table_name(F.col("file_name")))
     same = F.count(F.lit(1)).over(Window.partitionBy(F.lower("table_name")))
     return manifest.select("file_name", "table_name", (same > 1).alias("clash"))
@@ -61,8 +109,8 @@ def header_columns(lines: DataFrame) -> DataFrame:
                          F.when(~F.col("_notes"), cleaned).alias("cleaned"))
 
 
-def column_name_cleaning(exports: DataFrame) -> DataFrame:
-    return header_columns(export_lines(exports))
+def column_name_cleaning(exports) -> DataFrame:
+    return as_folder(exports).columns
 
 
 def _file_meta(lines: DataFrame, columns: DataFrame) -> DataFrame:
@@ -87,18 +135,15 @@ def _kept(kind: Column, fields: Column, code_pos: Column) -> Column:
     return (kind != "xls") | code_pos.isNull() | valid
 
 
-def data_rows(exports: DataFrame) -> DataFrame:
+def data_rows(exports) -> DataFrame:
     """Data lines of every readable file with file metadata and the row-rule flag ``kept``."""
-    lines = export_lines(exports)
-    meta = _file_meta(lines, header_columns(lines))
-    rows = join_small(lines.where(~F.col("is_header")), meta, ["file_name"], "inner", FILE_ROWS)
-    return rows.withColumn("kept", _kept(F.col("kind"), F.col("fields"), F.col("code_pos")))
+    return as_folder(exports).rows
 
 
-def ingest_row_audit(exports: DataFrame) -> DataFrame:
+def ingest_row_audit(exports) -> DataFrame:
     """Per parsable tab-separated file: rows read, kept by the code rule, removed."""
-    lines = export_lines(exports)
-    meta = _file_meta(lines, header_columns(lines)).where(
+    exports = as_folder(exports)
+    meta = exports.meta.where(
         (F.col("file_kind") == "xls") & F.col("file_balanced") & (F.col("column_count") > 0))
     kept = data_rows(exports).groupBy("file_name").agg(F.count_if("kept").alias("rows_kept"))
     out = meta.join(kept, ["file_name"], "left").select(
@@ -107,7 +152,7 @@ def ingest_row_audit(exports: DataFrame) -> DataFrame:
     return out.withColumn("rows_removed", F.col("rows_read") - F.col("rows_kept"))
 
 
-def ingest_rejects(exports: DataFrame) -> DataFrame:
+def ingest_rejects(exports) -> DataFrame:
     """Lines of tab-separated files that the zone-code rule removes."""
     rows = data_rows(exports).where(F.col("file_balanced") & (F.col("column_count") > 0))
     rejected = rows.where((F.col("kind") == "xls") & ~F.col("kept"))
@@ -119,13 +164,16 @@ def ingest_rejects(exports: DataFrame) -> DataFrame:
         F.when(F.col("code_pos").isNotNull(), code).alias("code_text"))
 
 
-def file_status(exports: DataFrame) -> DataFrame:
+def file_status(exports) -> DataFrame:
     """Load status of every manifest file: loaded, replaced by a later namesake, or failed."""
-    names = table_names(exports)
-    manifest = export_manifest(exports).select("position", "file_name", "bytes")
-    lines = export_lines(exports)
-    meta = _file_meta(lines, header_columns(lines))
-    kept = (data_rows(exports).groupBy("file_name")
+    return as_folder(exports).status
+
+
+def _status(folder: ExportFolder) -> DataFrame:
+    names = table_names(folder.exports)
+    manifest = export_manifest(folder.exports).select("position", "file_name", "bytes")
+    meta = folder.meta
+    kept = (folder.rows.groupBy("file_name")
             .agg(F.count_if("kept").cast("bigint").alias("row_count")))
     files = (manifest.join(names, ["file_name"], "left").join(meta, ["file_name"], "left")
              .join(kept, ["file_name"], "left"))
@@ -142,21 +190,23 @@ def file_status(exports: DataFrame) -> DataFrame:
         F.when(F.col("_ok"), F.col("column_count")).cast("int").alias("column_count"))
 
 
-def ingest_status(exports: DataFrame) -> DataFrame:
+def ingest_status(exports) -> DataFrame:
     """The status report of loading the folder, one row per manifest file."""
     return file_status(exports)
 
 
-def loaded_columns(exports: DataFrame) -> DataFrame:
+def loaded_columns(exports) -> DataFrame:
     """Columns of every loaded table: table_name, file_name, position, column_name."""
+    exports = as_folder(exports)
     status = file_status(exports).where(F.col("status") == "loaded").select("file_name", "table_name")
     cols = column_name_cleaning(exports).where(F.col("cleaned").isNotNull())
     return cols.join(status, ["file_name"], "inner").select(
         "table_name", "file_name", "position", F.col("cleaned").alias("column_name"))
 
 
-def export_type_inference(exports: DataFrame) -> DataFrame:
+def export_type_inference(exports) -> DataFrame:
     """Column types of each loaded table, inferred over all data rows before the row rule."""
+    exports = as_folder(exports)
     rows = data_rows(exports)
     cols = loaded_columns(exports)
     meta = rows.select("file_name", "rows_read").distinct()
@@ -179,8 +229,9 @@ def export_type_inference(exports: DataFrame) -> DataFrame:
                       nulls.cast("bigint").alias("nulls"), "file_name", "position")
 
 
-def catalog_summary(exports: DataFrame) -> DataFrame:
+def catalog_summary(exports) -> DataFrame:
     """Every loaded table with row count, column count and first five column names."""
+    exports = as_folder(exports)
     status = file_status(exports).where(F.col("status") == "loaded")
     cols = loaded_columns(exports).groupBy("table_name").agg(
         F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("cols"))
@@ -198,12 +249,13 @@ def _typed_text(value: Column, dtype: Column) -> Column:
             .otherwise(v))
 
 
-def outcome_rows(exports: DataFrame) -> DataFrame:
+def outcome_rows(exports) -> DataFrame:
     """Rows of every loaded outcome table (with County_Code, Population and Crude_Rate).
 
     Columns are picked by position from each file's header, so no pivot or
     shuffle of the rows is needed.
     """
+    exports = as_folder(exports)
     types = export_type_inference(exports)
     wanted = ["County", "County_Code", "Deaths", "Population", "Crude_Rate"]
     per_file = types.groupBy("file_name", "table_name").agg(
@@ -229,8 +281,9 @@ def outcome_rows(exports: DataFrame) -> DataFrame:
         F.col("line"))
 
 
-def loaded_table(exports: DataFrame, file_name: str) -> DataFrame:
+def loaded_table(exports, file_name: str) -> DataFrame:
     """The clean, typed table of one loaded file (columns named and typed as inferred)."""
+    exports = as_folder(exports)
     types = export_type_inference(exports).where(F.col("file_name") == file_name).collect()
     rows = data_rows(exports).where((F.col("file_name") == file_name) & F.col("kept"))
     cols = []

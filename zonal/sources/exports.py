@@ -111,10 +111,13 @@ def export_lines(exports: DataFrame) -> DataFrame:
     balanced (false when the line has an unterminated quote).
     """
     files = decoded_files(exports).where(F.col("text").isNotNull())
-    lines = files.select("file_name", "kind",
-                         F.posexplode(F.split("text", "\r?\n", -1)).alias("pos", "raw"))
+    files = files.withColumn("_all", F.split("text", "\r?\n", -1))
+    # Position of the first non-blank line, found on the file's array (no window over its lines).
+    first = F.array_position(F.transform("_all", lambda l: F.length(l) > 0), True) - 1
+    lines = files.select("file_name", "kind", first.alias("_first"),
+                         F.posexplode("_all").alias("pos", "raw"))
     lines = lines.where(F.length("raw") > 0)
-    first = F.min("pos").over(Window.partitionBy("file_name"))
+    first = F.col("_first")
     quotes = F.length("raw") - F.length(F.replace(F.col("raw"), F.lit('"'), F.lit("")))
     return lines.select(
         "file_name", "kind", (F.col("pos") + 1).cast("int").alias("line"),
