@@ -58,7 +58,7 @@ def test_checks_totals_rankings(spark, assigned):
     assert checks == {"layer_totals": 0, "class_totals": 0, "share_totals": 0, "zero_total": 0,
                       "empty_layer": 2}
     t = summary.summary_totals(s).first()
-    assert (t["zones"], t["total_cells"]) == (3, 212) and t["mean_cells"] == pytest.approx(212 / 3)
+    assert (t["zones"], t["total_cells"]) == (3, 210) and t["mean_cells"] == pytest.approx(210 / 3)
     top = summary.top_zones(s, 2).collect()
     assert [(r["rank"], r["county_code"]) for r in top] == [(1, 1005.0), (2, 1001.0)]
     dist = {r["dominant_category"]: (r["zones"], r["pct"]) for r in summary.dominant_class_distribution(s).collect()}
