@@ -108,3 +108,14 @@ def test_albers_round_trip(spark):
     for r in df.select("lon", "lat", glon.alias("g1"), glat.alias("g2")).collect():
         assert math.isclose(r["g1"], r["lon"], abs_tol=1e-9)
         assert math.isclose(r["g2"], r["lat"], abs_tol=1e-9)
+
+
+def test_conflicting_repeats_treat_nan_as_one_value(spark):
+    files = files_df(spark, [("a", "domestic", 1, 5, 5, T, None, None, "float32", WHEN)])
+    pix = spark.createDataFrame([
+        ("a", 1, 0, 0, 1.0), ("a", 1, 0, 0, 2.0),                    # two values
+        ("a", 1, 0, 1, float("nan")), ("a", 1, 0, 1, float("nan")),  # NaN twice: one value
+        ("a", 1, 1, 1, float("nan")), ("a", 1, 1, 1, 3.0),           # NaN and a number
+    ], PIXEL_SCHEMA)
+    checks = {r["rule"]: r["violations"] for r in raster.raster_checks(files, pix).collect()}
+    assert (checks["repeated_rows"], checks["conflicting_repeats"]) == (3, 2)

@@ -179,11 +179,13 @@ def raster_checks(files: DataFrame, pixels: DataFrame) -> DataFrame:
         F.count_if(bad_class).alias("bad_class"),
         F.count_if(off_grid).alias("off_grid"),
         F.count_if(~reg).alias("orphan_rows"),
-        F.count_distinct(F.when(F.isnan(v), F.lit(float("nan"))).otherwise(v)).alias("values"))
+        # More than one distinct value <=> min != max; Spark orders NaN above all values
+        # and takes NaN = NaN, so NaN counts as one value without a distinct aggregate.
+        (F.min(v) != F.max(v)).alias("conflicting"))
     pixel_rules = per_key.agg(
         F.sum("bad_class").alias("bad_class"), F.sum("off_grid").alias("off_grid"),
         F.sum("orphan_rows").alias("orphan_rows"), F.sum(F.col("n") - 1).alias("repeated_rows"),
-        F.count_if(F.col("values") > 1).alias("conflicting_repeats"))
+        F.count_if("conflicting").alias("conflicting_repeats"))
     left = file_rules.selectExpr(
         "stack(2, 'unknown_layer', cast(unknown_layer as bigint), "
         "'unsupported_crs', cast(unsupported_crs as bigint)) as (rule, violations)")
