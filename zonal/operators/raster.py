@@ -26,6 +26,16 @@ def _files_meta(files: DataFrame) -> DataFrame:
     return files.select("path", "layer", "height", "width", "transform", "crs", "nodata")
 
 
+def with_file_ids(files: DataFrame) -> DataFrame:
+    """The file table with ``file_id``, a dense integer per path (range-partitioned numbering).
+
+    Pixel shuffles carry this 4-byte id instead of the path string.
+    """
+    from zonal.functions.ordering import global_position
+    numbered = global_position(files.select(*_files_meta(files).columns), [F.col("path").asc()], "file_id")
+    return numbered.withColumn("file_id", F.col("file_id").cast("int"))
+
+
 def band1(pixels: DataFrame) -> DataFrame:
     return pixels.where(F.col("band") == 1).select("path", "row", "col", "value")
 
@@ -79,15 +89,15 @@ def valid_pixels(files: DataFrame, pixels: DataFrame) -> DataFrame:
     """Distinct valid band-1 pixels of registered files with the file's metadata.
 
     NoData and NaN pixels are dropped before the de-duplicating shuffle, and
-    only (path, row, col, value) cross it; the file metadata is joined after.
+    only (file_id, row, col, value) cross it; the file metadata is joined after.
     """
-    meta = _files_meta(files)
-    nodata = files.select("path", "nodata")
-    checked = join_small(band1(pixels), nodata, ["path"], "inner", FILE_BROADCAST_ROWS)
+    ids = with_file_ids(files)
+    checked = join_small(band1(pixels), ids.select("path", "file_id", "nodata"), ["path"], "inner",
+                         FILE_BROADCAST_ROWS)
     valid = (checked.where(is_valid(F.col("value"), F.col("nodata")))
-             .select("path", "row", "col", "value")
-             .dropDuplicates(["path", "row", "col"]))
-    return join_small(valid, meta.drop("nodata"), ["path"], "inner", FILE_BROADCAST_ROWS)
+             .select("file_id", "row", "col", "value")
+             .dropDuplicates(["file_id", "row", "col"]))
+    return join_small(valid, ids.drop("nodata"), ["file_id"], "inner", FILE_BROADCAST_ROWS).drop("file_id")
 
 
 def locate(df: DataFrame) -> DataFrame:
