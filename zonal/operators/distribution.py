@@ -21,15 +21,20 @@ def correlation_matrix(summary: DataFrame, columns=CORRELATION_COLUMNS) -> DataF
     NULL for fewer than two rows or a constant variable.
     """
     aggs = []
-    for a in columns:
-        for b in columns:
-            ya, xb = F.col(a).cast("double"), F.col(b).cast("double")
+    cols = list(columns)
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            # Each unordered pair is computed once, so the matrix is exactly symmetric.
+            lo, hi = (a, b) if i <= j else (b, a)
+            ya, xb = F.col(lo).cast("double"), F.col(hi).cast("double")
             sxy = F.regr_sxy(ya, xb)
             sxx, syy = F.regr_sxx(ya, xb), F.regr_syy(ya, xb)
             n = F.regr_count(ya, xb)
-            corr = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+            defined = (n >= 2) & (sxx > 0) & (syy > 0)
+            value = F.lit(1.0) if a == b else F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)),
+                                                      F.lit(1.0))
             aggs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr")))
+                                 F.when(defined, value).alias("corr")))
     return summary.agg(F.array(*aggs).alias("m")).select(F.inline("m"))
 
 

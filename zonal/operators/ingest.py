@@ -38,6 +38,13 @@ class ExportFolder:
         self.exports = exports
         self._lines = None
         self._status = None
+        self._manifest = None
+
+    @property
+    def manifest(self) -> DataFrame:
+        if self._manifest is None:
+            self._manifest = export_manifest(self.exports)
+        return self._manifest
 
     @property
     def lines(self) -> DataFrame:
@@ -87,8 +94,7 @@ def clean_table_name(file_name: Column) -> Column:
 
 def table_names(exports) -> DataFrame:
     """Table name of each manifest file and whether another file gives the same name."""
-    exports = as_folder(exports).exports
-    manifest = export_manifest(exports).withColumn("table_name", clean_table_name(F.col("file_name")))
+    manifest = as_folder(exports).manifest.withColumn("table_name", clean_table_name(F.col("file_name")))
     same = F.count(F.lit(1)).over(Window.partitionBy(F.lower("table_name")))
     return manifest.select("file_name", "table_name", (same > 1).alias("clash"))
 
@@ -170,8 +176,8 @@ def file_status(exports) -> DataFrame:
 
 
 def _status(folder: ExportFolder) -> DataFrame:
-    names = table_names(folder.exports)
-    manifest = export_manifest(folder.exports).select("position", "file_name", "bytes")
+    names = table_names(folder)
+    manifest = folder.manifest.select("position", "file_name", "bytes")
     meta = folder.meta
     kept = (folder.rows.groupBy("file_name")
             .agg(F.count_if("kept").cast("bigint").alias("row_count")))
