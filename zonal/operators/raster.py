@@ -26,14 +26,19 @@ def _files_meta(files: DataFrame) -> DataFrame:
     return files.select("path", "layer", "height", "width", "transform", "crs", "nodata")
 
 
-def with_file_ids(files: DataFrame) -> DataFrame:
-    """The file table with ``file_id``, a dense integer per path (range-partitioned numbering).
+def file_key(files: DataFrame) -> tuple[DataFrame, str]:
+    """The file metadata with a compact shuffle key, and that key's column name.
 
-    Pixel shuffles carry this 4-byte id instead of the path string.
+    The key is a 64-bit hash of the path, checked to be collision-free with
+    one small aggregate over the file table; should two paths ever collide,
+    the path itself is the key.
     """
-    from zonal.functions.ordering import global_position
-    numbered = global_position(files.select(*_files_meta(files).columns), [F.col("path").asc()], "file_id")
-    return numbered.withColumn("file_id", F.col("file_id").cast("int"))
+    meta = _files_meta(files).withColumn("file_key", F.xxhash64("path"))
+    row = meta.agg(F.count_distinct("path").alias("paths"),
+                   F.count_distinct("file_key").alias("keys")).first()
+    if row["paths"] == row["keys"]:
+        return meta, "file_key"
+    return meta.drop("file_key"), "path"
 
 
 def band1(pixels: DataFrame) -> DataFrame:
@@ -89,15 +94,17 @@ def valid_pixels(files: DataFrame, pixels: DataFrame) -> DataFrame:
     """Distinct valid band-1 pixels of registered files with the file's metadata.
 
     NoData and NaN pixels are dropped before the de-duplicating shuffle, and
-    only (file_id, row, col, value) cross it; the file metadata is joined after.
+    only (file key, row, col, value) cross it, with an 8-byte file key in place
+    of the path string; the file metadata is joined after.
     """
-    ids = with_file_ids(files)
-    checked = join_small(band1(pixels), ids.select("path", "file_id", "nodata"), ["path"], "inner",
-                         FILE_BROADCAST_ROWS)
+    meta, key = file_key(files)
+    lookup = meta.select(*dict.fromkeys(["path", key, "nodata"]))
+    checked = join_small(band1(pixels), lookup, ["path"], "inner", FILE_BROADCAST_ROWS)
     valid = (checked.where(is_valid(F.col("value"), F.col("nodata")))
-             .select("file_id", "row", "col", "value")
-             .dropDuplicates(["file_id", "row", "col"]))
-    return join_small(valid, ids.drop("nodata"), ["file_id"], "inner", FILE_BROADCAST_ROWS).drop("file_id")
+             .select(key, "row", "col", "value")
+             .dropDuplicates([key, "row", "col"]))
+    located = join_small(valid, meta.drop("nodata"), [key], "inner", FILE_BROADCAST_ROWS)
+    return located.drop("file_key")
 
 
 def locate(df: DataFrame) -> DataFrame:
