@@ -29,3 +29,15 @@ def test_load_folder_writes_tables(spark, sf001):
         assert table.columns[:5] == row["first_columns"]
     status = exports.ingest_folder(spark, sf001)
     assert status.where(F.col("status") == "loaded").count() == rep["catalog"].count()
+
+
+def test_csv_outputs_round_trip(spark, sf001):
+    out = tempfile.mkdtemp(prefix="zonal-csv-")
+    jobs.extract_points(spark, sf001, f"{out}/points", fmt="csv")
+    jobs.assign_points(spark, sf001, f"{out}/points", f"{out}/labelled", fmt="csv")
+    jobs.summarise_zones(spark, f"{out}/labelled", f"{out}/summary", fmt="csv")
+    stored = spark.read.option("header", True).schema(cells.zonal_summary(spark, sf001).schema).csv(f"{out}/summary")
+    lazy = cells.zonal_summary(spark, sf001)
+    assert stored.count() == lazy.count()
+    assert stored.select("county_code", "total_grid_cells").exceptAll(
+        lazy.select("county_code", "total_grid_cells")).count() == 0

@@ -13,13 +13,31 @@ from zonal.operators import ingest, raster, spatial, summary
 from zonal.sources import read_exports, read_raster_files, read_raster_pixels, read_zones
 
 
-def extract_points(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+def _write(df: DataFrame, path: str, fmt: str) -> None:
+    """Replace the table at ``path``: Parquet, or CSV with a header and empty fields for NULL."""
+    writer = df.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).option("escape", '"').csv(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
+    else:
+        raise ValueError(f"unsupported output format: {fmt}")
+
+
+def _read(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    if fmt == "csv":
+        return spark.read.option("header", True).option("inferSchema", True).csv(path)
+    return spark.read.parquet(path)
+
+
+def extract_points(spark: SparkSession, data_dir: str, output: str,
+                   fmt: str = "parquet") -> dict[str, DataFrame]:
     """Validate the rasters, write the sorted point table, report points per layer and class."""
     files, pixels = read_raster_files(spark, data_dir), read_raster_pixels(spark, data_dir)
     raster.require_layers(files)
     raster.require_clean_inputs(raster.raster_checks(files, pixels))
-    raster.raster_to_points(files, pixels, ordered=True).write.mode("overwrite").parquet(output)
-    points = spark.read.parquet(output)
+    _write(raster.raster_to_points(files, pixels, ordered=True), output, fmt)
+    points = _read(spark, output, fmt)
     return {
         "per_layer": points.groupBy("well_type").agg(F.count(F.lit(1)).alias("points")),
         "per_class": raster.category_value_counts(points),
@@ -28,23 +46,34 @@ def extract_points(spark: SparkSession, data_dir: str, output: str) -> dict[str,
 
 
 def assign_points(spark: SparkSession, data_dir: str, points_path: str, output: str,
-                  cell_size: float | None = None) -> dict[str, DataFrame]:
+                  cell_size: float | None = None, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Label the stored points with their zones (unmatched kept) and report the match."""
-    points = spark.read.parquet(points_path)
+    points = _read(spark, points_path, fmt)
     assigned = spatial.assign_zones(points, read_zones(spark, data_dir), cell_size)
-    assigned.select("longitude", "latitude", "well_type", "county_code", "county_name",
-                    "category").write.mode("overwrite").parquet(output)
-    labelled = spark.read.parquet(output)
+    labelled_cols = ["longitude", "latitude", "well_type", "county_code", "county_name", "category"]
+    _write(assigned.select(*labelled_cols), output, fmt)
+    labelled = _read(spark, output, fmt)
+    if fmt == "csv":
+        # Codes are text with leading zeros; CSV inference would read them as numbers.
+        labelled = spark.read.option("header", True).schema(
+            "longitude double, latitude double, well_type string, county_code string, "
+            "county_name string, category int").csv(output)
     return {"match_rate": summary.match_rate(labelled), "top_names": summary.top_zone_names(labelled)}
 
 
-def summarise_zones(spark: SparkSession, labelled_path: str, output: str) -> dict[str, DataFrame]:
+def summarise_zones(spark: SparkSession, labelled_path: str, output: str,
+                    fmt: str = "parquet") -> dict[str, DataFrame]:
     """Write the 35-column zone summary and report totals, checks and the largest zones."""
-    labelled = spark.read.parquet(labelled_path)
+    if fmt == "csv":
+        labelled = spark.read.option("header", True).schema(
+            "longitude double, latitude double, well_type string, county_code string, "
+            "county_name string, category int").csv(labelled_path)
+    else:
+        labelled = spark.read.parquet(labelled_path)
     dropped = labelled.where(F.col("county_code").isNull() | F.col("county_name").isNull()).agg(
         F.count(F.lit(1)).alias("cells_without_zone"))
-    summary.zonal_summary(labelled).write.mode("overwrite").parquet(output)
-    table = spark.read.parquet(output)
+    _write(summary.zonal_summary(labelled), output, fmt)
+    table = _read(spark, output, fmt)
     return {"dropped": dropped, "totals": summary.summary_totals(table),
             "checks": summary.summary_checks(table), "top_zones": summary.top_zones(table)}
 
