@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from zonal.operators import raster, spatial
+from zonal.operators import ingest, raster, spatial
 from zonal.plans import cells, exports
 from zonal.sources import exports as folder
 
@@ -20,6 +20,8 @@ CASES = {
     "zone_geometry_profile": (cells.zone_geometry_profile, spatial.ZONE_GEOMETRY_PROFILE_SQL),
     "zone_checks": (cells.zone_checks, spatial.ZONE_CHECKS_SQL),
     "export_versions": (exports.export_versions, folder.EXPORT_VERSIONS_SQL),
+    "export_manifest": (exports.export_manifest, folder.EXPORT_MANIFEST_SQL),
+    "table_names": (exports.table_names, ingest.TABLE_NAMES_SQL),
 }
 
 

@@ -302,3 +302,28 @@ def loaded_table(exports, file_name: str) -> DataFrame:
             v = strip_ws(v).try_cast("double")
         cols.append(v.alias(t["column_name"]))
     return rows.orderBy("line").select(*cols)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+TABLE_NAMES_SQL = """
+WITH latest AS (
+    SELECT path, row_number() OVER (PARTITION BY path ORDER BY modified DESC) AS v FROM exports),
+files AS (
+    SELECT substr(path, 9) AS file_name FROM latest
+    WHERE v = 1 AND starts_with(path, 'exports/') AND strpos(substr(path, 9), '/') = 0
+      AND substr(path, 9) <> ''
+      AND (ends_with(substr(path, 9), '.csv') OR ends_with(substr(path, 9), '.xls'))
+      AND substr(path, 9) NOT IN ('cell_categories.csv', 'cell_categories_with_zones.csv')),
+named AS (
+    SELECT file_name,
+           regexp_replace(replace(regexp_replace(file_name, '\\.[^.]*$', ''), ',', ''),
+                          '[^A-Za-z0-9_]', '_', 'g') AS base
+    FROM files),
+fixed AS (
+    SELECT file_name,
+           CASE WHEN base = '' THEN 'table'
+                WHEN regexp_matches(base, '^[0-9]') THEN '_' || base ELSE base END AS table_name
+    FROM named)
+SELECT file_name, table_name, count(*) OVER (PARTITION BY lower(table_name)) > 1 AS clash
+FROM fixed
+"""

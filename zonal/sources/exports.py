@@ -136,3 +136,20 @@ SELECT path, modified,
 FROM exports
 WINDOW w AS (PARTITION BY path ORDER BY modified DESC)
 """
+
+EXPORT_MANIFEST_SQL = """
+WITH latest AS (
+    SELECT path, modified, content,
+           row_number() OVER (PARTITION BY path ORDER BY modified DESC) AS v
+    FROM exports),
+files AS (
+    SELECT substr(path, 9) AS file_name, modified, content FROM latest
+    WHERE v = 1 AND starts_with(path, 'exports/') AND strpos(substr(path, 9), '/') = 0
+      AND substr(path, 9) <> '')
+SELECT (row_number() OVER (ORDER BY file_name))::INT AS position, file_name,
+       CASE WHEN ends_with(file_name, '.csv') THEN 'csv' ELSE 'xls' END AS kind,
+       modified, octet_length(content)::BIGINT AS bytes
+FROM files
+WHERE (ends_with(file_name, '.csv') OR ends_with(file_name, '.xls'))
+  AND file_name NOT IN ('cell_categories.csv', 'cell_categories_with_zones.csv')
+"""
