@@ -12,6 +12,7 @@ from zonal.sources import exports as folder
 
 CASES = {
     "raster_scan": (cells.raster_scan, raster.RASTER_SCAN_SQL),
+    "category_value_counts": (cells.category_value_counts, raster.CATEGORY_VALUE_COUNTS_SQL),
     "pixel_centers": (cells.pixel_centers, raster.PIXEL_CENTERS_SQL),
     "raster_inventory": (cells.raster_inventory, raster.RASTER_INVENTORY_SQL),
     "pixel_duplicates": (cells.pixel_duplicates, raster.PIXEL_DUPLICATES_SQL),

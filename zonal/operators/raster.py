@@ -328,3 +328,17 @@ UNION ALL SELECT 'orphan_rows', (SELECT count(*) FROM px WHERE NOT reg)::BIGINT
 UNION ALL SELECT 'repeated_rows', (SELECT coalesce(sum(n - 1), 0) FROM k)::BIGINT
 UNION ALL SELECT 'conflicting_repeats', (SELECT count(*) FROM k WHERE nv > 1)::BIGINT
 """
+
+CATEGORY_VALUE_COUNTS_SQL = """
+WITH px AS (
+    SELECT p.path, p."row", p.col, any_value(p.value) AS v, any_value(f.nodata) AS nodata
+    FROM raster_pixels p JOIN raster_files f ON p.path = f.path
+    WHERE p.band = 1
+    GROUP BY p.path, p."row", p.col),
+valid AS (
+    SELECT CASE WHEN isnan(v) OR (nodata IS NOT NULL AND v = nodata) THEN NULL ELSE v END AS valid_value
+    FROM px)
+SELECT CAST(trunc(valid_value) AS INT) AS category, count(*)::BIGINT AS cells
+FROM valid WHERE valid_value IS NOT NULL
+GROUP BY 1
+"""
