@@ -55,11 +55,17 @@ def is_valid(value: Column, nodata: Column) -> Column:
 
 
 def raster_scan(files: DataFrame, pixels: DataFrame) -> DataFrame:
-    """Band 1 of every registered file, one row per (path, row, col), values as delivered."""
-    meta = files.select("path", "layer")
-    registered = join_small(band1(pixels), meta, ["path"], "inner", FILE_BROADCAST_ROWS)
-    return (registered.dropDuplicates(["path", "row", "col"])
-            .select("path", "layer", "row", "col", "value"))
+    """Band 1 of every registered file, one row per (path, row, col), values as delivered.
+
+    The de-duplicating shuffle carries the compact file key, not the path.
+    """
+    meta, key = file_key(files)
+    registered = join_small(band1(pixels), meta.select(*dict.fromkeys(["path", key])), ["path"],
+                            "inner", FILE_BROADCAST_ROWS)
+    unique = registered.select(key, "row", "col", "value").dropDuplicates([key, "row", "col"])
+    named = join_small(unique, meta.select(*dict.fromkeys([key, "path", "layer"])), [key], "inner",
+                       FILE_BROADCAST_ROWS)
+    return named.select("path", "layer", "row", "col", "value")
 
 
 def centre_x(t: Column, row: Column, col: Column) -> Column:
@@ -146,17 +152,22 @@ def category_value_counts(points: DataFrame) -> DataFrame:
 
 def raster_inventory(files: DataFrame, pixels: DataFrame) -> DataFrame:
     """Per registered file: size, CRS kind, NoData and band-1 delivery counts."""
-    per_pixel = (band1(pixels).groupBy("path", "row", "col")
-                 .agg(F.count(F.lit(1)).alias("n"), F.first("value").alias("value")))
-    nodata = files.select("path", "nodata")
-    flagged = join_small(per_pixel, nodata, ["path"], "inner", FILE_BROADCAST_ROWS)
+    meta, key = file_key(files)
+    keyed = join_small(band1(pixels), meta.select(*dict.fromkeys(["path", key, "nodata"])), ["path"],
+                       "inner", FILE_BROADCAST_ROWS)
+    # Per pixel first (partial aggregation collapses repeats inside each task), then per file.
+    per_pixel = (keyed.groupBy(key, "row", "col")
+                 .agg(F.count(F.lit(1)).alias("n"), F.first("value").alias("value"),
+                      F.first("nodata").alias("nodata")))
     v, nd = F.col("value"), F.col("nodata")
-    per_file = flagged.groupBy("path").agg(
+    per_file = per_pixel.groupBy(key).agg(
         F.sum("n").alias("delivered_rows"),
         F.count(F.lit(1)).alias("pixels"),
         F.count_if(F.isnan(v)).alias("nan_pixels"),
         F.count_if(~F.isnan(v) & F.coalesce(is_nodata(v, nd), F.lit(False))).alias("nodata_pixels"))
-    out = files.join(per_file, ["path"], "left")
+    keyed_files = files.join(meta.select(*dict.fromkeys(["path", key])), ["path"], "inner") \
+        if key != "path" else files
+    out = keyed_files.join(per_file, [key], "left")
     zero = F.lit(0).cast("bigint")
     delivered = F.coalesce(F.col("delivered_rows").cast("bigint"), zero)
     pix = F.coalesce(F.col("pixels").cast("bigint"), zero)
