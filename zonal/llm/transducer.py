@@ -18,6 +18,7 @@ import codecs
 import heapq
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
@@ -85,6 +86,23 @@ class WordBpe:
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merge list: always the earliest merge, and of equal ones the leftmost."""
+        return self._merge_short(symbols) if len(symbols) <= 64 else self._merge_long(symbols)
+
+    def _merge_short(self, symbols: list[str]) -> list[str]:
+        parts, rank_of, none = list(symbols), self.ranks.get, len(self.ranks)
+        ranks = [rank_of(pair, none) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < none:
+            k = ranks.index(least)
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+            del ranks[k]
+            if k:
+                ranks[k - 1] = rank_of((parts[k - 1], parts[k]), none)
+            if k < len(ranks):
+                ranks[k] = rank_of((parts[k], parts[k + 1]), none)
+        return parts
+
+    def _merge_long(self, symbols: list[str]) -> list[str]:
+        """The same with a heap, for linear-logarithmic time."""
         ranks, n = self.ranks, len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         parts: list[str | None] = list(symbols)
@@ -127,11 +145,11 @@ class WordBpe:
     def _word(self, word: str) -> tuple[int, ...]:
         found = self._known.get(word)
         if found is None:
-            letters = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
+            letters = list(map(self.letters.__getitem__, word.encode("utf-8", "surrogatepass")))
             if len(letters) > BUFFER:
                 return tuple(self.ids[t] for t in self.stream_word(letters))
             letters[-1] += WORD_END
-            found = tuple(self.ids[t] for t in self.merge(letters))
+            found = tuple(map(self.ids.__getitem__, self.merge(letters)))
             if len(word) <= 40:
                 if len(self._known) >= REMEMBERED:
                     self._known.clear()
@@ -146,10 +164,11 @@ class WordBpe:
                 ids.append(self.special[part])
                 continue
             # Lower case is taken letter by letter, without the final form of sigma.
-            plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            for word in self._words.finditer(plain):
-                ids.extend(self._word(word.group()))
-        packed = np.array(ids, "<i4").tobytes()
+            if not part.isascii():
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+            for word in self._words.findall(part.lower()):
+                ids.extend(self._word(word))
+        packed = struct.pack(f"<{len(ids)}i", *ids)
         if len(chunk) <= 40:
             if len(self._chunks) >= REMEMBERED:
                 self._chunks.clear()
