@@ -34,7 +34,7 @@ from zonal.llm.tokens import tokenizer_folder
 
 WORD_END = "</w>"
 BUFFER = 4096
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
