@@ -107,3 +107,21 @@ def test_status_types_and_outcomes(exports):
     catalog = {r["table_name"]: r for r in ingest.catalog_summary(exports).collect()}
     assert catalog[table]["first_columns"] == ["County", "County_Code", "Deaths", "Population", "Crude_Rate"]
     assert "Deaths_2019" in catalog and "empty" not in catalog
+
+
+def test_short_wide_and_repeated_headers(spark):
+    """A footer without tabs, a line of 5,000 quoted fields and clashing names; made up for the test."""
+    wide = "\t".join(['"x"'] * 5000)
+    rows = [("exports/short.xls", T0, tsv([*XLS_LINES[:3], '"---"', wide], "utf-8")),
+            ("exports/names.csv", T0, tsv(["a b,a-b,a_b_1", '"1,5",2,3'], "utf-8"))]
+    exports = spark.createDataFrame(rows, "path string, modified timestamp, content binary")
+    audit = {r["file_name"]: (r["rows_read"], r["rows_kept"]) for r in ingest.ingest_row_audit(exports).collect()}
+    assert audit == {"short.xls": (4, 2)}
+    rejects = {r["line"]: r["code_text"] for r in ingest.ingest_rejects(exports).collect()}
+    assert rejects == {4: None, 5: "x"}
+    names = ingest.column_name_cleaning(exports).where("file_name = 'names.csv'").orderBy("position").collect()
+    assert [r["cleaned"] for r in names] == ["a_b", "a_b_1", "a_b_1_1"]
+    status = {r["file_name"]: r["status"] for r in ingest.ingest_status(exports).collect()}
+    assert status == {"short.xls": "loaded", "names.csv": "loaded"}
+    fields = folder.export_lines(exports).where("file_name = 'names.csv' and line = 2").first()["fields"]
+    assert fields == ["1,5", "2", "3"]

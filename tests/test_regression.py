@@ -81,3 +81,9 @@ def test_outcome_study_needs_three_rows(spark):
     assert regression.outcome_study(two).first()["slope"] is not None
     pair = spark.createDataFrame([("p", 1.0, 1.0, 3.0, 1.0, 1), ("p", 2.0, 2.0, 5.0, 1.0, 2)], SCHEMA)
     assert regression.outcome_study(pair).first()["slope"] is None
+
+
+def test_constant_x_has_no_slope(spark):
+    rows = [("o", 3.0, 1.0, 0.1), ("o", 3.0, 2.0, 0.2), ("o", 3.0, 4.0, 0.4)]
+    fit = regression.wls_fit(spark.createDataFrame(rows, "outcome string, x double, y double, w double")).first()
+    assert fit["n"] == 3 and fit["slope"] is None and fit["intercept"] is None

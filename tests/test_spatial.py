@@ -119,3 +119,17 @@ def test_zone_checks_and_profile(spark, zones):
     prof = {r["GEOID"]: r for r in spatial.zone_geometry_profile(zones).collect()}
     assert prof["02001"]["rings"] == 2 and prof["02001"]["vertices"] == 10
     assert (prof["01001"]["min_x"], prof["01001"]["max_y"]) == (0.0, 4.0)
+
+
+def test_replaced_zone_layer_is_seen(spark, tmp_path):
+    """A zone layer replaced under the same path changes the assignment within a session."""
+    point = spark.createDataFrame([(0.5, 0.5)], "longitude double, latitude double")
+    ring = [[(0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0), (0.0, 0.0)]]
+    kind = "GEOID string, NAME string, STATEFP string, rings array<array<struct<x: double, y: double>>>, crs string"
+    found = []
+    for code in ("01001", "01003"):
+        spark.createDataFrame([(code, "Square", "01", ring, "EPSG:4269")], kind).write.mode(
+            "overwrite").parquet(str(tmp_path / "zones"))
+        zones = spark.read.parquet(str(tmp_path / "zones"))
+        found.append(spatial.assign_zones(point, zones).first()["county_code"])
+    assert found == ["01001", "01003"]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from zonal.functions.numeric import (DECIMAL_OR_INF_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN,
                                      coerce_number, strip_ws)
@@ -99,6 +100,22 @@ def table_names(exports) -> DataFrame:
     return manifest.select("file_name", "table_name", (same > 1).alias("clash"))
 
 
+@F.udf(ArrayType(StringType()))
+def _unique_names(names: list[str | None]) -> list[str | None]:
+    """Names of one header with a number added to those that are taken, whatever their case."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        new, k = name, 0
+        while new is not None and new.lower() in taken:
+            k += 1
+            new = f"{name}_{k}"
+        if new is not None:
+            taken.add(new.lower())
+        out.append(new)
+    return out
+
+
 def header_columns(lines: DataFrame) -> DataFrame:
     """One row per header field: file_name, position, original, cleaned (NULL for notes)."""
     header = lines.where("is_header").select("file_name", F.posexplode("fields").alias("position", "original"))
@@ -109,10 +126,12 @@ def header_columns(lines: DataFrame) -> DataFrame:
     base = F.regexp_replace(strip_ws(F.col("original")), "[^A-Za-z0-9_]", "_")
     base = F.when((base == "") | base.rlike("^[0-9]"), F.concat(F.lit("col_"), i.cast("string"))).otherwise(base)
     header = header.withColumn("_base", F.when(~F.col("_notes"), base))
-    dup = F.row_number().over(Window.partitionBy("file_name", F.lower("_base")).orderBy("position")) - 1
-    cleaned = F.when(dup > 0, F.concat("_base", F.lit("_"), dup.cast("string"))).otherwise(F.col("_base"))
-    return header.select("file_name", F.col("position").cast("int").alias("position"), "original",
-                         F.when(~F.col("_notes"), cleaned).alias("cleaned"))
+    # One row per file: its header fields in order.
+    fields = header.groupBy("file_name").agg(F.sort_array(F.collect_list(
+        F.struct(F.col("position").cast("int").alias("position"), "original", "_base"))).alias("f"))
+    named = F.arrays_zip(F.col("f.position"), F.col("f.original"), _unique_names(F.col("f._base")))
+    named = named.cast("array<struct<position: int, original: string, cleaned: string>>")
+    return fields.select("file_name", F.inline(named))
 
 
 def column_name_cleaning(exports) -> DataFrame:
@@ -136,7 +155,7 @@ def _file_meta(lines: DataFrame, columns: DataFrame) -> DataFrame:
 
 def _kept(kind: Column, fields: Column, code_pos: Column) -> Column:
     """The zone-code rule of tab-separated exports: code, trimmed, a number above 0."""
-    code = strip_ws(F.element_at(fields, code_pos + 1))
+    code = strip_ws(F.try_element_at(fields, code_pos + 1))
     valid = F.coalesce(code.rlike(DECIMAL_OR_INF_PATTERN) & (code.try_cast("double") > 0), F.lit(False))
     return (kind != "xls") | code_pos.isNull() | valid
 
@@ -162,8 +181,8 @@ def ingest_rejects(exports) -> DataFrame:
     """Lines of tab-separated files that the zone-code rule removes."""
     rows = data_rows(exports).where(F.col("file_balanced") & (F.col("column_count") > 0))
     rejected = rows.where((F.col("kind") == "xls") & ~F.col("kept"))
-    notes = F.element_at("fields", F.col("notes_pos") + 1)
-    code = F.element_at("fields", F.col("code_pos") + 1)
+    notes = F.try_element_at("fields", F.col("notes_pos") + 1)
+    code = F.try_element_at("fields", F.col("code_pos") + 1)
     return rejected.select(
         "file_name", "line",
         F.when(F.col("notes_pos").isNotNull() & (notes != ""), notes).alias("notes"),
@@ -273,7 +292,7 @@ def outcome_rows(exports) -> DataFrame:
     joined = join_small(rows, per_file, ["file_name"], "inner", FILE_ROWS)
 
     def field(c: str) -> Column:
-        return F.when(F.col(f"p_{c}").isNotNull(), F.element_at("fields", F.col(f"p_{c}") + 1))
+        return F.when(F.col(f"p_{c}").isNotNull(), F.try_element_at("fields", F.col(f"p_{c}") + 1))
 
     county = field("County")
     return joined.select(
@@ -294,7 +313,7 @@ def loaded_table(exports, file_name: str) -> DataFrame:
     rows = data_rows(exports).where((F.col("file_name") == file_name) & F.col("kept"))
     cols = []
     for t in sorted(types, key=lambda r: r["position"]):
-        raw = F.element_at("fields", t["position"] + 1)
+        raw = F.try_element_at("fields", F.lit(t["position"] + 1))
         v = F.when(~is_missing(raw), raw)
         if t["data_type"] == "bigint":
             v = strip_ws(v).try_cast("bigint")

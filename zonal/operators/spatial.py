@@ -168,7 +168,7 @@ def point_zone_matches(points: DataFrame, index: DataFrame, x: str = "longitude"
     return joined.withColumn("matches", matches).drop("_r", "_c", "cands")
 
 
-# Checkpointed indexes of this process, by session, zone-plan hash and requested cell size.
+# Checkpointed indexes of this process, by application, zone contents and requested cell size.
 _INDEX_CACHE: dict[tuple, tuple[DataFrame, int, float]] = {}
 
 
@@ -179,13 +179,16 @@ def prepare_index(zones: DataFrame, cell_size: float | None = DEFAULT_CELL_SIZE,
     Returns the index, whether its measured size allows a broadcast, and the
     cell size used. The checkpoint goes to the shared checkpoint folder, so
     a lost executor never forces the index to be rebuilt from the zones; jobs
-    of one session over the same zone layer reuse it.
+    of one application over the same zones reuse it.
     """
     from zonal.session import shared_dir
 
     spark = zones.sparkSession
     shared_dir(spark)
-    key = (id(spark), zones.semanticHash(), cell_size)
+    # The contents decide: a zone layer may be replaced under the same path.
+    contents = zones.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("GEOID", "NAME", "rings", "crs")),
+                         F.sum(F.xxhash64("rings", "GEOID", "NAME", "crs") % (1 << 40))).first()
+    key = (spark.sparkContext.applicationId, tuple(contents), cell_size)
     if key not in _INDEX_CACHE:
         g = cell_size or choose_cell_size(zones)
         index = build_zone_index(zones, g).checkpoint(eager=True)

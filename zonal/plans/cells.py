@@ -145,8 +145,10 @@ def stage_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         tagged(assigned, F.lit("assign"), 0, F.lit(1)),
         tagged(assigned, F.lit("aggregate"), 1, F.when(kept, 1).otherwise(0)),
     ]
-    union = parts[0]
-    for part in parts[1:]:
+    # Stages that no row reaches are reported too.
+    union = spark.createDataFrame([(s, 0, 0) for s in (
+        "extract_domestic", "extract_public", "assign", "aggregate")], "stage string, i bigint, o bigint")
+    for part in parts:
         union = union.unionByName(part)
     return (union.groupBy("stage").agg(F.sum("i").alias("rows_in"), F.sum("o").alias("rows_out"))
             .withColumn("removed", F.col("rows_in") - F.col("rows_out")))

@@ -34,7 +34,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     the cell flow behind them from running again for each read.
     """
     shared_dir(spark)
-    return outcomes.regression_inputs(zone_outcome_rows(spark, data_dir)).checkpoint(eager=True)
+    summary = cells.zonal_summary(spark, data_dir, ordered=False)
+    rows = outcomes.matched_rows(summary, outcome_rows(spark, data_dir))
+    return outcomes.regression_inputs(rows).checkpoint(eager=True)
 
 
 def regression_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,10 @@ def slope_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcome_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regression.outcome_study(_inputs(spark, data_dir))
+    """One row per outcome table, also for those without a usable row."""
+    listed = outcome_rows(spark, data_dir).select("outcome").distinct()
+    study = regression.outcome_study(_inputs(spark, data_dir))
+    return listed.join(study, ["outcome"], "left").fillna(0, ["n"])
 
 
 def weighted_scatter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ SUFFIXES = {".csv": "csv", ".xls": "xls"}
 # Cell-level outputs of the point flow that live in the same folder but are not outcome tables.
 EXCLUDED_FILES = ("cell_categories.csv", "cell_categories_with_zones.csv")
 DELIMITERS = {"csv": ",", "xls": "\t"}
+# A code point that Unicode reserves for internal use, so no text holds it.
+FIELD_MARK = "\ufdd0"
 
 
 def export_versions(exports: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def latest_versions(exports: DataFrame) -> DataFrame:
 
 def folder_files(exports: DataFrame) -> DataFrame:
     """Current files directly in the folder (not in sub-folders), with file_name."""
-    name = F.substring(F.col("path"), len(FOLDER_PREFIX) + 1, 1 << 20)
+    name = F.substring(F.col("path"), len(FOLDER_PREFIX) + 1, (1 << 31) - 1)
     return (latest_versions(exports)
             .where(F.col("path").startswith(FOLDER_PREFIX) & ~name.contains("/") & (name != ""))
             .withColumn("file_name", name))
@@ -64,11 +66,12 @@ def selected_files(exports: DataFrame) -> DataFrame:
 
 def export_manifest(exports: DataFrame) -> DataFrame:
     """Selected files numbered in code-point order of their names."""
-    files = selected_files(exports)
+    # Only names, times and lengths are numbered; file contents stay where they are.
+    files = selected_files(exports).select(
+        "file_name", "kind", "modified", F.octet_length("content").cast("bigint").alias("bytes"))
     numbered = global_position(files, [F.col("file_name").asc()], "position")
     return numbered.select(
-        F.col("position").cast("int").alias("position"), "file_name", "kind", "modified",
-        F.octet_length("content").cast("bigint").alias("bytes"))
+        F.col("position").cast("int").alias("position"), "file_name", "kind", "modified", "bytes")
 
 
 def encoding_of(content: Column, kind: Column) -> Column:
@@ -96,9 +99,11 @@ def export_encoding(exports: DataFrame) -> DataFrame:
 
 def _split_fields(line: Column, kind: Column) -> Column:
     """Fields of a delimited line: split at delimiters outside double quotes, then unquote."""
-    outside_quotes = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    raw = (F.when(kind == "xls", F.split(line, "\t" + outside_quotes, -1))
-           .otherwise(F.split(line, "," + outside_quotes, -1)))
+    delimiter = F.when(kind == "xls", F.lit("\t")).otherwise(F.lit(","))
+    # Every second part between quotes lies outside them; only there do delimiters count.
+    marked = F.transform(F.split(line, '"', -1), lambda part, i: F.when(
+        i % 2 == 0, F.replace(part, delimiter, F.lit(FIELD_MARK))).otherwise(part))
+    raw = F.split(F.array_join(marked, '"'), FIELD_MARK, -1)
     return F.transform(raw, lambda f: F.when(
         (F.length(f) >= 2) & f.startswith('"') & f.endswith('"'),
         F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
