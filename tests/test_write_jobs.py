@@ -24,7 +24,7 @@ def test_load_folder_writes_tables(spark, sf001):
     out = tempfile.mkdtemp(prefix="zonal-tables-")
     rep = jobs.load_folder(spark, sf001, out)
     for row in rep["catalog"].collect():
-        table = spark.read.parquet(f"{out}/{row['table_name']}")
+        table = spark.table(f"zonal_study.{row['table_name']}")
         assert table.count() == row["row_count"]
         assert table.columns[:5] == row["first_columns"]
     status = exports.ingest_folder(spark, sf001)

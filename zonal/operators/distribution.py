@@ -38,6 +38,33 @@ def correlation_matrix(summary: DataFrame, columns=CORRELATION_COLUMNS) -> DataF
     return summary.agg(F.array(*aggs).alias("m")).select(F.inline("m"))
 
 
+def column_correlations(table: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson correlation of every ordered pair of ``columns``: col_a, col_b, n, corr.
+
+    Each row gives one small row per pair, which partial sums take in at once,
+    so any number of columns works. NULL for fewer than two complete rows or a
+    constant column.
+    """
+    k = len(columns)
+    values = table.select(F.array(*[F.col(c).cast("double") for c in columns]).alias("v"))
+    pairs = values.select("v", F.posexplode("v").alias("i", "x")).where("x IS NOT NULL").select(
+        "i", "x", F.posexplode(F.slice("v", F.col("i") + 1, F.lit(k))).alias("step", "y")).where("y IS NOT NULL")
+    sums = pairs.groupBy("i", (F.col("i") + F.col("step")).alias("j")).agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    r = F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
+    corr = sums.select("i", "j", "n", F.when((F.col("n") > 1) & (F.col("sxx") > 0) & (F.col("syy") > 0), r).alias("corr"))
+    # Pairs without a complete row are reported as well.
+    a, b = F.expr(f"id div {k}"), F.expr(f"id % {k}")
+    names = F.array(*[F.lit(c) for c in columns])
+    listed = table.sparkSession.range(k * k).select(
+        F.get(names, a.cast("int")).alias("col_a"), F.get(names, b.cast("int")).alias("col_b"),
+        F.least(a, b).alias("i"), F.greatest(a, b).alias("j"))
+    return listed.join(corr, ["i", "j"], "left").select(
+        "col_a", "col_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "corr")
+
+
 def _values(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("Crude_Rate").isNotNull() & ~F.isnan("Crude_Rate")).select(
         "outcome", F.col("Crude_Rate").alias("v"))

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StringType
 from zonal.functions.numeric import (DECIMAL_OR_INF_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN,
                                      coerce_number, strip_ws)
 from zonal.functions.sizing import join_small
-from zonal.sources.exports import export_lines, export_manifest, decoded_files
+from zonal.sources.exports import export_lines, export_manifest, selected_files
 
 # Field values a delimited-file loader reads as missing (besides the empty field).
 MISSING_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -40,6 +40,7 @@ class ExportFolder:
         self._lines = None
         self._status = None
         self._manifest = None
+        self._reports = None
 
     @property
     def manifest(self) -> DataFrame:
@@ -69,11 +70,17 @@ class ExportFolder:
         return rows.withColumn("kept", _kept(F.col("kind"), F.col("fields"), F.col("code_pos")))
 
     @property
-    def status(self) -> DataFrame:
-        if self._status is None:
+    def reports(self) -> DataFrame:
+        if self._reports is None:
             from zonal.session import shared_dir
             shared_dir(self.exports.sparkSession)
-            self._status = _status(self).checkpoint(eager=True)
+            self._reports = file_reports(self).checkpoint(eager=True)
+        return self._reports
+
+    @property
+    def status(self) -> DataFrame:
+        if self._status is None:
+            self._status = status_of(self.reports)
         return self._status
 
 
@@ -194,25 +201,35 @@ def file_status(exports) -> DataFrame:
     return as_folder(exports).status
 
 
-def _status(folder: ExportFolder) -> DataFrame:
-    names = table_names(folder)
-    manifest = folder.manifest.select("position", "file_name", "bytes")
-    meta = folder.meta
-    kept = (folder.rows.groupBy("file_name")
-            .agg(F.count_if("kept").cast("bigint").alias("row_count")))
-    files = (manifest.join(names, ["file_name"], "left").join(meta, ["file_name"], "left")
-             .join(kept, ["file_name"], "left"))
-    ok = (F.col("bytes") > 0) & F.col("rows_read").isNotNull() & F.coalesce("file_balanced", F.lit(False)) \
-        & (F.coalesce("column_count", F.lit(0)) > 0)
-    files = files.withColumn("_ok", ok)
-    later = F.max(F.when(F.col("_ok"), F.col("position"))).over(
+def file_reports(exports) -> DataFrame:
+    """What reading each selected file gave: file_name, modified, readable, row_count, column_count."""
+    folder = as_folder(exports)
+    files = selected_files(folder.exports).select(
+        "file_name", "modified", (F.octet_length("content") > 0).alias("filled"))
+    kept = folder.rows.groupBy("file_name").agg(F.count_if("kept").alias("rows_kept"))
+    read = files.join(folder.meta, ["file_name"], "left").join(kept, ["file_name"], "left")
+    readable = (F.col("filled") & F.col("rows_read").isNotNull() & F.coalesce("file_balanced", F.lit(False))
+                & (F.coalesce("column_count", F.lit(0)) > 0))
+    return read.select(
+        "file_name", "modified", readable.alias("readable"),
+        F.when(readable, F.coalesce("rows_kept", F.lit(0))).cast("bigint").alias("row_count"),
+        F.when(readable, F.col("column_count")).cast("int").alias("column_count"))
+
+
+def status_of(reports: DataFrame) -> DataFrame:
+    """Load status from the newest report of each file.
+
+    Of readable files whose names clean to the same table name, the last in
+    name order is loaded and replaces the others.
+    """
+    versions = Window.partitionBy("file_name").orderBy(F.desc("modified"))
+    newest = reports.withColumn("_v", F.row_number().over(versions)).where("_v = 1").withColumn(
+        "table_name", clean_table_name(F.col("file_name")))
+    last = F.max(F.when(F.col("readable"), F.col("file_name"))).over(
         Window.partitionBy(F.lower("table_name")))
-    status = (F.when(~F.col("_ok"), F.lit("failed"))
-              .when(F.col("position") == later, F.lit("loaded")).otherwise(F.lit("replaced")))
-    return files.select(
-        "file_name", "table_name", status.alias("status"),
-        F.when(F.col("_ok"), F.coalesce("row_count", F.lit(0))).cast("bigint").alias("row_count"),
-        F.when(F.col("_ok"), F.col("column_count")).cast("int").alias("column_count"))
+    status = (F.when(~F.col("readable"), F.lit("failed"))
+              .when(F.col("file_name") == last, F.lit("loaded")).otherwise(F.lit("replaced")))
+    return newest.select("file_name", "table_name", status.alias("status"), "row_count", "column_count")
 
 
 def ingest_status(exports) -> DataFrame:
@@ -229,29 +246,37 @@ def loaded_columns(exports) -> DataFrame:
         "table_name", "file_name", "position", F.col("cleaned").alias("column_name"))
 
 
-def export_type_inference(exports) -> DataFrame:
-    """Column types of each loaded table, inferred over all data rows before the row rule."""
+def column_types(exports) -> DataFrame:
+    """Type of every named column, inferred over all data rows of its file before the row rule."""
     exports = as_folder(exports)
     rows = data_rows(exports)
-    cols = loaded_columns(exports)
-    meta = rows.select("file_name", "rows_read").distinct()
+    cols = column_name_cleaning(exports).where(F.col("cleaned").isNotNull()).select(
+        "file_name", "position", F.col("cleaned").alias("column_name"))
     cells = rows.select("file_name", "kept", F.posexplode("fields").alias("position", "value"))
-    cells = cells.join(cols.select("file_name", "position"), ["file_name", "position"], "inner")
-    present = ~is_missing(F.col("value"))
+    value = F.col("value")
+    present = ~is_missing(value)
+    # Counted per position first; the few results then find their column names.
     stats = cells.groupBy("file_name", "position").agg(
         F.count_if(present).alias("present"),
-        F.count_if(present & F.col("value").rlike(INTEGER_PATTERN)).alias("ints"),
-        F.count_if(present & strip_ws(F.col("value")).rlike(DECIMAL_OR_INF_PATTERN)).alias("numbers"),
+        F.count_if(present & value.rlike(INTEGER_PATTERN)).alias("ints"),
+        F.count_if(present & strip_ws(value).rlike(DECIMAL_OR_INF_PATTERN)).alias("numbers"),
         F.count_if(present & F.col("kept")).alias("present_kept"))
-    kept_rows = rows.groupBy("file_name").agg(F.count_if("kept").alias("kept_rows"))
-    out = (cols.join(stats, ["file_name", "position"], "left").join(meta, ["file_name"], "left")
-           .join(kept_rows, ["file_name"], "left"))
-    present_n = F.coalesce("present", F.lit(0))
-    dtype = (F.when((F.coalesce("ints", F.lit(0)) == F.col("rows_read")) & (F.col("rows_read") > 0), "bigint")
-             .when(F.coalesce("numbers", F.lit(0)) == present_n, "double").otherwise("string"))
-    nulls = F.coalesce("kept_rows", F.lit(0)) - F.coalesce("present_kept", F.lit(0))
-    return out.select("table_name", "column_name", dtype.alias("data_type"),
-                      nulls.cast("bigint").alias("nulls"), "file_name", "position")
+    sizes = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if("kept").alias("kept_rows"))
+    out = cols.join(stats, ["file_name", "position"], "left").join(sizes, ["file_name"], "left").fillna(
+        0, ["present", "ints", "numbers", "present_kept", "rows_read", "kept_rows"])
+    dtype = (F.when((F.col("ints") == F.col("rows_read")) & (F.col("rows_read") > 0), "bigint")
+             .when(F.col("numbers") == F.col("present"), "double").otherwise("string"))
+    return out.select("file_name", "position", "column_name", dtype.alias("data_type"),
+                      (F.col("kept_rows") - F.col("present_kept")).cast("bigint").alias("nulls"))
+
+
+def export_type_inference(exports) -> DataFrame:
+    """Column types of each loaded table, with the NULLs that its kept rows hold."""
+    exports = as_folder(exports)
+    status = file_status(exports).where(F.col("status") == "loaded").select("file_name", "table_name")
+    return column_types(exports).join(status, ["file_name"]).select(
+        "table_name", "column_name", "data_type", "nulls", "file_name", "position")
 
 
 def catalog_summary(exports) -> DataFrame:
@@ -306,21 +331,16 @@ def outcome_rows(exports) -> DataFrame:
         F.col("line"))
 
 
-def loaded_table(exports, file_name: str) -> DataFrame:
-    """The clean, typed table of one loaded file (columns named and typed as inferred)."""
-    exports = as_folder(exports)
-    types = export_type_inference(exports).where(F.col("file_name") == file_name).collect()
-    rows = data_rows(exports).where((F.col("file_name") == file_name) & F.col("kept"))
-    cols = []
-    for t in sorted(types, key=lambda r: r["position"]):
-        raw = F.try_element_at("fields", F.lit(t["position"] + 1))
-        v = F.when(~is_missing(raw), raw)
-        if t["data_type"] == "bigint":
-            v = strip_ws(v).try_cast("bigint")
-        elif t["data_type"] == "double":
-            v = strip_ws(v).try_cast("double")
-        cols.append(v.alias(t["column_name"]))
-    return rows.orderBy("line").select(*cols)
+def typed_table(rows: DataFrame, columns: list) -> DataFrame:
+    """A table from the lines of one file; ``columns`` holds its position, column_name and data_type rows."""
+    def typed(column) -> Column:
+        raw = F.try_element_at("fields", F.lit(column["position"] + 1))
+        value = F.when(~is_missing(raw), raw)
+        if column["data_type"] != "string":
+            value = strip_ws(value).try_cast(column["data_type"])
+        return value.alias(column["column_name"])
+
+    return rows.orderBy("line").select(*map(typed, sorted(columns, key=lambda c: c["position"])))
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.operators import ingest, raster, spatial, summary
+from zonal.plans import database as study_tables
 from zonal.sources import read_exports, read_raster_files, read_raster_pixels, read_zones
 
 
@@ -78,16 +79,15 @@ def summarise_zones(spark: SparkSession, labelled_path: str, output: str,
             "checks": summary.summary_checks(table), "top_zones": summary.top_zones(table)}
 
 
-def load_folder(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
-    """Write one clean table per loaded export file under ``output_dir/<table_name>``.
+def load_folder(spark: SparkSession, data_dir: str, output_dir: str,
+                database: str = study_tables.DATABASE) -> dict[str, DataFrame]:
+    """Write one clean table per loaded export file, to be read by name from ``database``.
 
-    Starts from the status report (one row per file, metadata only); every
-    loaded file's table is written with overwrite, so a rerun gives the same
-    tables. Failed files are reported and never stop the others.
+    The database starts without tables. A table that cannot be written is
+    logged, missing from the catalog report, and never stops the others.
     """
     folder = ingest.ExportFolder(read_exports(spark, data_dir))
-    status = folder.status
-    for row in status.where(F.col("status") == "loaded").select("file_name", "table_name").collect():
-        table = ingest.loaded_table(folder, row["file_name"])
-        table.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{row['table_name']}")
-    return {"status": status, "catalog": ingest.catalog_summary(folder)}
+    study_tables.start_clean(spark, database, output_dir)
+    written = study_tables.load_exports(folder, database, output_dir)
+    return {"status": folder.status,
+            "catalog": ingest.catalog_summary(folder).where(F.col("table_name").isin(written))}

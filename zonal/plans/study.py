@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonal.operators import distribution, ingest, outcomes, regression
 from zonal.plans import cells
-from zonal.session import shared_dir
+from zonal.session import shared_dir, stored
 from zonal.sources import read_exports
 
 
@@ -27,7 +27,7 @@ def zone_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_outcome_rows(spark, data_dir).drop("line")
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _inputs(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
     """Complete fit rows, checkpointed once (one row per zone and outcome).
 
     Every fit statistic reads these rows several times; the checkpoint keeps
@@ -35,7 +35,7 @@ def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shared_dir(spark)
     summary = cells.zonal_summary(spark, data_dir, ordered=False)
-    rows = outcomes.matched_rows(summary, outcome_rows(spark, data_dir))
+    rows = outcomes.matched_rows(summary, rows or outcome_rows(spark, data_dir))
     return outcomes.regression_inputs(rows).checkpoint(eager=True)
 
 
@@ -74,9 +74,9 @@ def slope_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per outcome table, also for those without a usable row."""
-    listed = outcome_rows(spark, data_dir).select("outcome").distinct()
-    study = regression.outcome_study(_inputs(spark, data_dir))
-    return listed.join(study, ["outcome"], "left").fillna(0, ["n"])
+    rows = stored(outcome_rows(spark, data_dir), "outcome-rows")
+    study = regression.outcome_study(_inputs(spark, data_dir, rows))
+    return rows.select("outcome").distinct().join(study, ["outcome"], "left").fillna(0, ["n"])
 
 
 def weighted_scatter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Export files as a stream: each arriving version is loaded as the folder loader would.
 
-Every micro-batch appends its file versions to a version log (written under
-the batch id, so a replayed batch overwrites its own part) and then rebuilds
-the status report from the newest version of each path. A version that
-arrives twice changes nothing, and a newer release replaces its table.
+Every micro-batch parses only the versions it brings that are newer than those
+in the state folder, adds them there, and replaces the status report. A version
+that arrives twice, or a batch that is run again after a stop, changes nothing.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType, TimestampType
 
-from zonal.operators import ingest
+from zonal.plans.incremental import load_new_versions
 
 EXPORT_SCHEMA = StructType([
     StructField("path", StringType()), StructField("modified", TimestampType()),
@@ -24,12 +23,9 @@ def run_export_stream(spark: SparkSession, source: str, state_dir: str, checkpoi
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     versions = reader.parquet(source)
-    log_dir, status_dir = f"{state_dir}/versions", f"{state_dir}/status"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
-        applied = spark.read.schema(EXPORT_SCHEMA).parquet(log_dir).select("path", "modified", "content")
-        ingest.ingest_status(applied).write.mode("overwrite").parquet(status_dir)
+        load_new_versions(batch, f"{state_dir}/log").write.mode("overwrite").parquet(f"{state_dir}/status")
 
     query = (versions.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
