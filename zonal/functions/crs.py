@@ -1,20 +1,25 @@
-"""Coordinate reference systems: classification and the Albers inverse.
+"""Coordinate reference systems: classification and conversion to longitude and latitude.
 
 Rasters come either in geographic coordinates (longitude/latitude; NAD83 is
 taken as WGS84, they differ by a metre or two) or in the Albers equal-area
-conic used for national grids (EPSG:5070). The inverse projection is written
-as column arithmetic so it runs inside whole-stage code generation.
+conic used for national grids (EPSG:5070). Zone layers may also come in web
+Mercator or a UTM zone. Projections are column arithmetic, so they run inside
+whole-stage code generation.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALBERS_CODE = "EPSG:5070"
+MERCATOR_CODE = "EPSG:3857"
+UTM_PATTERN = "^EPSG:32[67](0[1-9]|[1-5][0-9]|60)$"
+EARTH_RADIUS, WGS84_FLATTENING = 6378137.0, 1 / 298.257223563
 # CRS strings accepted as geographic longitude/latitude.
 GEOGRAPHIC_CODES = ("EPSG:4326", "EPSG:4269")
 GEOGRAPHIC_PROJ_PREFIX = "+proj=longlat"
@@ -90,35 +95,42 @@ CONUS_ALBERS = AlbersParams(a=6378137.0, e2=_grs80_e2(), lat1=29.5, lat2=45.5,
                             lat0=23.0, lon0=-96.0)
 
 
-def albers_to_lonlat(x: Column, y: Column, params: AlbersParams = CONUS_ALBERS) -> tuple[Column, Column]:
-    """Inverse Albers: projected metres to (longitude, latitude) in degrees.
+def _albers_steps(params: AlbersParams) -> list[tuple[str, Callable[[dict], Column]]]:
+    """Named steps of the inverse from x and y, each a function of the values before it.
 
     Latitude comes from the authalic latitude by Snyder's series (3-18),
     refined by one Newton step of (3-16), so no iteration loop is needed.
     """
     n, c, rho0, q_pole = params.constants()
     a, e2, e = params.a, params.e2, params.e
-    xs = x - F.lit(params.false_easting)
-    dy = F.lit(rho0) - (y - F.lit(params.false_northing))
     sign = 1.0 if n > 0 else -1.0
-    rho = F.sqrt(xs * xs + dy * dy)
-    theta = F.atan2(F.lit(sign) * xs, F.lit(sign) * dy)
-    q = (F.lit(c) - (rho * rho) * F.lit(n * n / (a * a))) / F.lit(n)
-    lon = F.lit(params.lon0) + F.degrees(theta / F.lit(n))
-    ratio = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), q / F.lit(q_pole)))
-    beta = F.asin(ratio)
     c2 = e2 / 3 + 31 * e2 ** 2 / 180 + 517 * e2 ** 3 / 5040
     c4 = 23 * e2 ** 2 / 360 + 251 * e2 ** 3 / 3780
     c6 = 761 * e2 ** 3 / 45360
-    phi0 = (beta + F.lit(c2) * F.sin(beta * 2) + F.lit(c4) * F.sin(beta * 4)
-            + F.lit(c6) * F.sin(beta * 6))
-    s = F.sin(phi0)
-    one_minus = F.lit(1.0) - F.lit(e2) * s * s
-    step = (one_minus * one_minus / (F.cos(phi0) * 2)) * (
-        q / F.lit(1 - e2) - s / one_minus
-        + F.lit(1 / (2 * e)) * F.log((F.lit(1.0) - F.lit(e) * s) / (F.lit(1.0) + F.lit(e) * s)))
-    phi = phi0 + step
-    return lon, F.degrees(phi)
+
+    def refined(v: dict) -> Column:
+        s, part = v["sin"], 1 - e2 * v["sin"] * v["sin"]
+        return F.degrees(v["phi"] + part * part / (2 * F.cos(v["phi"])) * (
+            v["q"] / (1 - e2) - s / part + F.log((1 - e * s) / (1 + e * s)) / (2 * e)))
+
+    return [
+        ("east", lambda v: v["x"] - params.false_easting),
+        ("south", lambda v: rho0 - (v["y"] - params.false_northing)),
+        ("lon", lambda v: params.lon0 + F.degrees(F.atan2(sign * v["east"], sign * v["south"]) / n)),
+        ("q", lambda v: (c - (v["east"] * v["east"] + v["south"] * v["south"]) * (n * n / (a * a))) / n),
+        ("beta", lambda v: F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v["q"] / q_pole)))),
+        ("phi", lambda v: v["beta"] + c2 * F.sin(2 * v["beta"]) + c4 * F.sin(4 * v["beta"])
+         + c6 * F.sin(6 * v["beta"])),
+        ("sin", lambda v: F.sin(v["phi"])),
+        ("lat", refined)]
+
+
+def albers_to_lonlat(x: Column, y: Column, params: AlbersParams = CONUS_ALBERS) -> tuple[Column, Column]:
+    """Inverse Albers as one expression: projected metres to (longitude, latitude) in degrees."""
+    values = {"x": x, "y": y}
+    for name, step in _albers_steps(params):
+        values[name] = step(values)
+    return values["lon"], values["lat"]
 
 
 def with_albers_lonlat(df: DataFrame, x: str, y: str, lon: str, lat: str,
@@ -129,32 +141,75 @@ def with_albers_lonlat(df: DataFrame, x: str, y: str, lon: str, lat: str,
     by the next step, so the optimizer keeps the steps apart and every
     trigonometric term is evaluated once per row. Rows outside ``mask`` get NULL.
     """
-    n, c, rho0, q_pole = params.constants()
-    a, e2, e = params.a, params.e2, params.e
-    sign = 1.0 if n > 0 else -1.0
-    xs = F.col(x) - F.lit(params.false_easting)
-    if mask is not None:
-        xs = F.when(mask, xs)
-    tmp = ["_a_x", "_a_dy", "_a_rho", "_a_q", "_a_beta", "_a_phi0", "_a_s"]
-    out = df.withColumns({"_a_x": xs, "_a_dy": F.lit(rho0) - (F.col(y) - F.lit(params.false_northing))})
-    out = out.withColumns({
-        "_a_rho": F.sqrt(F.col("_a_x") * F.col("_a_x") + F.col("_a_dy") * F.col("_a_dy")),
-        lon: F.lit(params.lon0) + F.degrees(
-            F.atan2(F.lit(sign) * F.col("_a_x"), F.lit(sign) * F.col("_a_dy")) / F.lit(n))})
-    out = out.withColumn("_a_q", (F.lit(c) - F.col("_a_rho") * F.col("_a_rho") * F.lit(n * n / (a * a)))
-                         / F.lit(n))
-    out = out.withColumn("_a_beta", F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0),
-                                                                          F.col("_a_q") / F.lit(q_pole)))))
-    c2 = e2 / 3 + 31 * e2 ** 2 / 180 + 517 * e2 ** 3 / 5040
-    c4 = 23 * e2 ** 2 / 360 + 251 * e2 ** 3 / 3780
-    c6 = 761 * e2 ** 3 / 45360
-    beta = F.col("_a_beta")
-    out = out.withColumn("_a_phi0", beta + F.lit(c2) * F.sin(beta * 2) + F.lit(c4) * F.sin(beta * 4)
-                         + F.lit(c6) * F.sin(beta * 6))
-    out = out.withColumn("_a_s", F.sin("_a_phi0"))
-    s_, phi0, q = F.col("_a_s"), F.col("_a_phi0"), F.col("_a_q")
-    one_minus = F.lit(1.0) - F.lit(e2) * s_ * s_
-    step = (one_minus * one_minus / (F.cos(phi0) * 2)) * (
-        q / F.lit(1 - e2) - s_ / one_minus
-        + F.lit(1 / (2 * e)) * F.log((F.lit(1.0) - F.lit(e) * s_) / (F.lit(1.0) + F.lit(e) * s_)))
-    return out.withColumn(lat, F.degrees(phi0 + step)).drop(*tmp)
+    values = {"x": F.col(x) if mask is None else F.when(mask, F.col(x)), "y": F.col(y)}
+    names = {"lon": lon, "lat": lat}
+    steps = _albers_steps(params)
+    for name, step in steps:
+        column = names.get(name, f"_albers_{name}")
+        df = df.withColumn(column, step(values))
+        values[name] = F.col(column)
+    # Rows outside the mask have no x, and so no latitude either.
+    return df.drop(*[f"_albers_{name}" for name, _ in steps])
+
+
+def lonlat_to_albers(lon: Column, lat: Column, params: AlbersParams = CONUS_ALBERS) -> tuple[Column, Column]:
+    """Forward Albers: degrees to projected metres."""
+    n, c, rho0, _ = params.constants()
+    e2, e = params.e2, params.e
+    s = F.sin(F.radians(lat))
+    q = (1 - e2) * (s / (1 - e2 * s * s) - F.log((1 - e * s) / (1 + e * s)) / (2 * e))
+    rho = params.a * F.sqrt(c - n * q) / n
+    theta = n * F.radians(lon - params.lon0)
+    return params.false_easting + rho * F.sin(theta), params.false_northing + rho0 - rho * F.cos(theta)
+
+
+def mercator_to_lonlat(x: Column, y: Column) -> tuple[Column, Column]:
+    """Inverse of the spherical Mercator of web maps (EPSG:3857)."""
+    return F.degrees(x / EARTH_RADIUS), F.degrees(F.atan(F.sinh(y / EARTH_RADIUS)))
+
+
+def utm_to_lonlat(x: Column, y: Column, code: Column) -> tuple[Column, Column]:
+    """Inverse of the UTM zone of an ``EPSG:326zz`` (north) or ``EPSG:327zz`` (south) code.
+
+    Series of Krüger to the fourth order in the third flattening, exact to well below a millimetre.
+    """
+    n = WGS84_FLATTENING / (2 - WGS84_FLATTENING)
+    metres = 0.9996 * EARTH_RADIUS / (1 + n) * (1 + n ** 2 / 4 + n ** 4 / 64)
+    to_sphere = (n / 2 - 2 * n ** 2 / 3 + 37 * n ** 3 / 96 - n ** 4 / 360,
+                 n ** 2 / 48 + n ** 3 / 15 - 437 * n ** 4 / 1440,
+                 17 * n ** 3 / 480 - 37 * n ** 4 / 840, 4397 * n ** 4 / 161280)
+    to_latitude = (2 * n - 2 * n ** 2 / 3 - 2 * n ** 3 + 116 * n ** 4 / 45,
+                   7 * n ** 2 / 3 - 8 * n ** 3 / 5 - 227 * n ** 4 / 45,
+                   56 * n ** 3 / 15 - 136 * n ** 4 / 35, 4279 * n ** 4 / 630)
+    south = F.substring(code, 8, 1) == "7"
+    up = (y - F.when(south, 10_000_000.0).otherwise(0.0)) / metres
+    east = (x - 500_000.0) / metres
+    xi, eta = up, east
+    for k, b in enumerate(to_sphere, 1):
+        xi = xi - b * F.sin(2 * k * up) * F.cosh(2 * k * east)
+        eta = eta - b * F.cos(2 * k * up) * F.sinh(2 * k * east)
+    chi = F.asin(F.sin(xi) / F.cosh(eta))
+    latitude = chi
+    for k, d in enumerate(to_latitude, 1):
+        latitude = latitude + d * F.sin(2 * k * chi)
+    meridian = 6 * F.substring(code, 9, 2).cast("double") - 183
+    return meridian + F.degrees(F.atan2(F.sinh(eta), F.cos(xi))), F.degrees(latitude)
+
+
+def to_lonlat(crs: Column, x: Column, y: Column) -> tuple[Column, Column]:
+    """(longitude, latitude) of a place in any supported system; other systems raise an error.
+
+    A missing system counts as longitude and latitude.
+    """
+    code = F.upper(F.trim(crs))
+    utm = code.rlike(UTM_PATTERN)
+    systems = [(code == ALBERS_CODE, albers_to_lonlat(x, y)), (code == MERCATOR_CODE, mercator_to_lonlat(x, y)),
+               (utm, utm_to_lonlat(x, y, code)), (crs.isNull() | is_geographic(crs), (x, y))]
+    unknown = F.raise_error(F.concat(F.lit("unsupported coordinate system: "), crs)).cast("double")
+
+    def pick(axis: int) -> Column:
+        found = F.when(systems[0][0], systems[0][1][axis])
+        for is_system, place in systems[1:]:
+            found = found.when(is_system, place[axis])
+        return found.otherwise(unknown)
+    return pick(0), pick(1)

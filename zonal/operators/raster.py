@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonal.functions.crs import crs_kind, is_albers, is_supported, with_albers_lonlat
+from zonal.functions.crs import crs_kind, is_albers, is_supported, lonlat_to_albers, with_albers_lonlat
 from zonal.functions.sizing import join_small
 
 LAYERS = ("domestic", "public")
@@ -144,6 +144,68 @@ def raster_to_points(files: DataFrame, pixels: DataFrame, ordered: bool = True)
     return pts.orderBy("latitude", "longitude", "well_type") if ordered else pts
 
 
+def rated_points(files: DataFrame, pixels: DataFrame) -> DataFrame:
+    """Valid pixels as points with the model's confidence (0 to 1) in their class, NULL where missing.
+
+    Both bands of a pixel meet in one aggregation, which also removes repeats.
+    """
+    meta, key = file_key(files)
+    lookup = meta.select(*dict.fromkeys(["path", key, "nodata"]))
+    values = join_small(pixels.where(F.col("band").isin(1, 2)), lookup, ["path"], "inner", FILE_BROADCAST_ROWS)
+    values = values.where(is_valid(F.col("value"), F.col("nodata")))
+    both = values.groupBy(key, "row", "col").agg(*[
+        F.max(F.when(F.col("band") == band, F.col("value"))).alias(name)
+        for band, name in ((1, "value"), (2, "rating"))]).where("value IS NOT NULL")
+    scales = files.select("path", F.when(F.col("sample_type") == "uint8", 100.0).otherwise(1.0).alias("scale"))
+    known = meta.drop("nodata").join(scales, "path")
+    located = locate(join_small(both, known, [key], "inner", FILE_BROADCAST_ROWS))
+    return located.select("longitude", "latitude", F.col("layer").alias("well_type"),
+                          F.col("value").cast("int").alias("category"),
+                          (F.col("rating") / F.col("scale")).alias("confidence"))
+
+
+def layer_cell_agreement(files: DataFrame, pixels: DataFrame) -> DataFrame:
+    """How often each domestic class meets each public class, over all valid domestic pixels.
+
+    Every domestic centre is brought into the grid of the public files that
+    cover it, so the layers meet in an equi-join on (file, row, column).
+    """
+    points = pixel_points(files, pixels)
+    albers = lonlat_to_albers(F.col("longitude"), F.col("latitude"))
+    domestic = points.where(F.col("well_type") == "domestic").select(
+        "path", "row", "col", F.col("category").alias("domestic_class"), "longitude", "latitude",
+        albers[0].alias("east"), albers[1].alias("north"))
+    grids = files.where(F.col("layer") == "public").agg(F.collect_list(F.struct(
+        F.col("path"), F.col("transform").alias("t"), F.col("height"), F.col("width"),
+        F.coalesce(is_albers(F.col("crs")), F.lit(False)).alias("albers"))))
+
+    def place(grid: Column) -> Column:
+        t = grid["t"]
+        x = F.when(grid["albers"], F.col("east")).otherwise(F.col("longitude")) - t[2]
+        y = F.when(grid["albers"], F.col("north")).otherwise(F.col("latitude")) - t[5]
+        area = t[0] * t[4] - t[1] * t[3]
+        return F.struct(grid["path"].alias("path"), grid["height"].alias("height"), grid["width"].alias("width"),
+                        F.floor((t[0] * y - t[3] * x) / area).alias("row"),
+                        F.floor((t[4] * x - t[1] * y) / area).alias("col"))
+
+    def on_grid(p: Column) -> Column:
+        return (p["row"] >= 0) & (p["row"] < p["height"]) & (p["col"] >= 0) & (p["col"] < p["width"])
+
+    placed = domestic.withColumn("grids", grids.scalar()).withColumn(
+        "at", F.explode_outer(F.filter(F.transform("grids", place), on_grid)))
+    placed = placed.select("path", "row", "col", "domestic_class", F.col("at.path").alias("public_path"),
+                           F.col("at.row").cast("int").alias("public_row"),
+                           F.col("at.col").cast("int").alias("public_col"))
+    public = points.where(F.col("well_type") == "public").select(
+        F.col("path").alias("public_path"), F.col("row").alias("public_row"), F.col("col").alias("public_col"),
+        F.col("category").alias("public_class"))
+    # A pixel that meets several public files counts for each; one that meets none counts once.
+    met = placed.join(public, ["public_path", "public_row", "public_col"], "left").groupBy(
+        "path", "row", "col", "domestic_class").agg(F.collect_list("public_class").alias("met"))
+    return met.select("domestic_class", F.explode_outer("met").alias("public_class")).groupBy(
+        "domestic_class", "public_class").agg(F.count(F.lit(1)).alias("cells"))
+
+
 def category_value_counts(points: DataFrame) -> DataFrame:
     """Points per class that occurs, in class order."""
     return (points.where(F.col("category").isNotNull()).groupBy("category")

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonal.functions.crs import albers_to_lonlat, is_albers
+from zonal.functions.crs import to_lonlat
 from zonal.functions.geometry import strictly_inside_sql
 
 DEFAULT_CELL_SIZE = None
@@ -35,14 +35,20 @@ DEFAULT_BROADCAST_ENTRIES = 2_000_000
 
 
 def zones_lonlat(zones: DataFrame) -> DataFrame:
-    """Bring zone rings to longitude/latitude; Albers zones are inverse-projected."""
-    def to_lonlat(p: Column) -> Column:
-        lon, lat = albers_to_lonlat(p["x"], p["y"])
+    """Bring zone rings to longitude/latitude from any system that ``to_lonlat`` knows."""
+    def converted(p: Column) -> Column:
+        lon, lat = to_lonlat(F.col("crs"), p["x"], p["y"])
         return F.struct(lon.alias("x"), lat.alias("y"))
 
-    projected = F.transform("rings", lambda ring: F.transform(ring, to_lonlat))
-    return zones.withColumn("rings", F.when(is_albers(F.col("crs")), projected)
-                            .otherwise(F.col("rings")))
+    return zones.withColumn("rings", F.transform("rings", lambda ring: F.transform(ring, converted)))
+
+
+def zone_points(zones: DataFrame) -> DataFrame:
+    """Every ring point in longitude and latitude; ring and point count from 1 in the given order."""
+    rings = zones_lonlat(zones).select("crs", "GEOID", F.posexplode("rings").alias("ring", "points"))
+    points = rings.select("crs", "GEOID", "ring", F.posexplode("points").alias("point", "p"))
+    return points.select("crs", "GEOID", (F.col("ring") + 1).alias("ring"), (F.col("point") + 1).alias("point"),
+                         F.col("p.x").alias("longitude"), F.col("p.y").alias("latitude"))
 
 
 def zone_edges(zones: DataFrame) -> DataFrame:

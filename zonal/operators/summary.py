@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from zonal.functions.numeric import round_half_even, safe_ratio
 from zonal.operators.raster import CLASSES, LAYERS
+from zonal.session import stored
 
 # Scopes of the summary: column prefix and the layer it keeps (None = all cells).
 SCOPES = (("", None), ("dom_", "domestic"), ("pub_", "public"))
@@ -156,6 +157,20 @@ def dominant_class_distribution(summary: DataFrame) -> DataFrame:
             .orderBy("dominant_category"))
 
 
+def layer_agreement(summary: DataFrame) -> DataFrame:
+    """Per zone, whether both layers have the same dominant class, and the share of zones that differ.
+
+    A layer without cells in a zone has no dominant class there.
+    """
+    zones = stored(summary.select(
+        "county_code", "county_name",
+        F.when(F.col("domestic_cells") > 0, F.col("dom_dominant_category")).alias("dom_dominant_category"),
+        F.when(F.col("public_cells") > 0, F.col("pub_dominant_category")).alias("pub_dominant_category"))
+        .withColumn("agree", F.col("dom_dominant_category") == F.col("pub_dominant_category")), "layer-agreement")
+    differing = zones.agg(F.avg(F.when(F.col("agree"), 0.0).when(~F.col("agree"), 1.0)))
+    return zones.withColumn("differing_share", differing.scalar())
+
+
 def table_page(summary: DataFrame, page: int = 1, name_filter: str = "",
                page_size: int = 50) -> DataFrame:
     """One page of the summary under a case-insensitive name filter, in layout order."""

@@ -120,6 +120,22 @@ def table_page(spark: SparkSession, data_dir: str, page: int = 1, name_filter: s
     return summary.table_page(zonal_summary(spark, data_dir, ordered=False), page, name_filter)
 
 
+def summary_layer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.layer_agreement(zonal_summary(spark, data_dir, ordered=False))
+
+
+def layer_cell_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raster.layer_cell_agreement(*_inputs(spark, data_dir))
+
+
+def zone_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells, rated cells and mean confidence per zone, well layer and class."""
+    cells = spatial.spatial_join(raster.rated_points(*_inputs(spark, data_dir)), read_zones(spark, data_dir))
+    return cells.groupBy(F.col("GEOID").alias("county_code"), "well_type", "category").agg(
+        F.count(F.lit(1)).alias("cells"), F.count("confidence").alias("rated_cells"),
+        F.avg("confidence").alias("mean_confidence"))
+
+
 def stage_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in and out of each step of the cell flow.
 

@@ -27,7 +27,7 @@ def zone_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_outcome_rows(spark, data_dir).drop("line")
 
 
-def _inputs(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -> DataFrame:
+def _inputs(spark: SparkSession, data_dir: str, rows: DataFrame | None = None, *extra: str) -> DataFrame:
     """Complete fit rows, checkpointed once (one row per zone and outcome).
 
     Every fit statistic reads these rows several times; the checkpoint keeps
@@ -36,7 +36,7 @@ def _inputs(spark: SparkSession, data_dir: str, rows: DataFrame | None = None) -
     shared_dir(spark)
     summary = cells.zonal_summary(spark, data_dir, ordered=False)
     rows = outcomes.matched_rows(summary, rows or outcome_rows(spark, data_dir))
-    return outcomes.regression_inputs(rows).checkpoint(eager=True)
+    return outcomes.regression_inputs(rows, *extra).checkpoint(eager=True)
 
 
 def regression_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,14 @@ def outcome_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("outcome").distinct().join(study, ["outcome"], "left").fillna(0, ["n"])
 
 
+def outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.outcome_correlation(_inputs(spark, data_dir, None, "avg_category"))
+
+
+def rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.rate_by_class(_inputs(spark, data_dir))
+
+
 def weighted_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
     return distribution.weighted_scatter(_inputs(spark, data_dir))
 
