@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, StringType
 from zonal.functions.numeric import (DECIMAL_OR_INF_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN,
                                      coerce_number, strip_ws)
 from zonal.functions.sizing import join_small
-from zonal.sources.exports import export_lines, export_manifest, selected_files
+from zonal.sources.exports import FOLDER_PREFIX, export_lines, export_manifest, selected_files
 
 # Field values a delimited-file loader reads as missing (besides the empty field).
 MISSING_TOKENS = ("#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -299,6 +299,20 @@ def _typed_text(value: Column, dtype: Column) -> Column:
             .otherwise(v))
 
 
+def outcome_files(exports) -> DataFrame:
+    """Loaded tables with County_Code, Population and Crude_Rate: where each column lies (p_*), and the rate's type."""
+    wanted = ["County", "County_Code", "Deaths", "Population", "Crude_Rate"]
+    per_file = export_type_inference(exports).groupBy("file_name", "table_name").agg(
+        *[F.min(F.when(F.col("column_name") == c, F.col("position"))).alias(f"p_{c}") for c in wanted],
+        F.max(F.when(F.col("column_name") == "Crude_Rate", F.col("data_type"))).alias("rate_type"))
+    return per_file.where(" AND ".join(f"p_{c} IS NOT NULL" for c in OUTCOME_COLUMNS))
+
+
+def _field(column: str) -> Column:
+    """The text of a column of an outcome file, NULL where the file or the line lacks it."""
+    return F.when(F.col(f"p_{column}").isNotNull(), F.try_element_at("fields", F.col(f"p_{column}") + 1))
+
+
 def outcome_rows(exports) -> DataFrame:
     """Rows of every loaded outcome table (with County_Code, Population and Crude_Rate).
 
@@ -306,31 +320,101 @@ def outcome_rows(exports) -> DataFrame:
     shuffle of the rows is needed.
     """
     exports = as_folder(exports)
-    types = export_type_inference(exports)
-    wanted = ["County", "County_Code", "Deaths", "Population", "Crude_Rate"]
-    per_file = types.groupBy("file_name", "table_name").agg(
-        *[F.min(F.when(F.col("column_name") == c, F.col("position"))).alias(f"p_{c}") for c in wanted],
-        F.max(F.when(F.col("column_name") == "Crude_Rate", F.col("data_type"))).alias("rate_type"))
-    per_file = per_file.where(F.col("p_County_Code").isNotNull() & F.col("p_Population").isNotNull()
-                              & F.col("p_Crude_Rate").isNotNull())
     rows = data_rows(exports).where("kept").select("file_name", "line", "fields")
-    joined = join_small(rows, per_file, ["file_name"], "inner", FILE_ROWS)
-
-    def field(c: str) -> Column:
-        return F.when(F.col(f"p_{c}").isNotNull(), F.try_element_at("fields", F.col(f"p_{c}") + 1))
-
-    county = field("County")
+    joined = join_small(rows, outcome_files(exports), ["file_name"], "inner", FILE_ROWS)
     return joined.select(
         F.col("table_name").alias("outcome"),
-        F.when(~is_missing(county), county).alias("County"),
-        coerce_number(field("County_Code")).alias("County_Code"),
-        coerce_number(field("Deaths")).alias("Deaths"),
-        coerce_number(field("Population")).alias("Population"),
-        coerce_number(field("Crude_Rate")).alias("Crude_Rate"),
-        _typed_text(field("Crude_Rate"), F.col("rate_type")).alias("rate_text"),
+        F.when(~is_missing(_field("County")), _field("County")).alias("County"),
+        *[coerce_number(_field(c)).alias(c) for c in ("County_Code", "Deaths", "Population", "Crude_Rate")],
+        _typed_text(_field("Crude_Rate"), F.col("rate_type")).alias("rate_text"),
         F.col("line"))
 
 
+OUTCOME_RULES = ("repeated_code", "no_population", "rate_mismatch", "unflagged_rate", "total_deaths")
+
+
+def outcome_checks(exports) -> DataFrame:
+    """Violations of each rule in every outcome table, for review before any fit.
+
+    Rates are per 100,000 and those from fewer than 20 deaths should be flagged.
+    The file's Total line must fit its rows, of which each suppressed count
+    stands for 0 to 9 deaths.
+    """
+    exports = as_folder(exports)
+    files = outcome_files(exports)
+    deaths, population, rate = (F.col(c) for c in ("Deaths", "Population", "Crude_Rate"))
+    found = outcome_rows(exports).groupBy("outcome").agg(
+        (F.count("County_Code") - F.count_distinct("County_Code")).alias("repeated_code"),
+        F.count_if(population.isNull() | (population <= 0)).alias("no_population"),
+        F.count_if((population > 0) & (F.abs(rate - 100000 * deaths / population) > 0.1)).alias("rate_mismatch"),
+        F.count_if(rate.isNotNull() & (deaths < 20)).alias("unflagged_rate"),
+        F.coalesce(F.sum("Deaths"), F.lit(0.0)).alias("deaths"),
+        F.count_if(deaths.isNull()).alias("suppressed"))
+    is_total = F.lower(strip_ws(F.try_element_at("fields", F.col("notes_pos") + 1))) == "total"
+    totals = join_small(data_rows(exports).where(is_total), files, ["file_name"], "inner", FILE_ROWS).groupBy(
+        F.col("table_name").alias("outcome")).agg(F.max_by(coerce_number(_field("Deaths")), "line").alias("total"))
+    # A table without rows still has all rules.
+    rows = files.select(F.col("table_name").alias("outcome")).join(found, "outcome", "left").join(
+        totals, "outcome", "left").fillna(0, ["deaths", "suppressed"])
+    off = (F.col("total") < F.col("deaths")) | (F.col("total") > F.col("deaths") + 9 * F.col("suppressed"))
+    rows = rows.withColumn("total_deaths", F.when(off, 1).otherwise(0))
+    listed = F.array(*[F.struct(F.lit(rule).alias("rule"), F.coalesce(F.col(rule), F.lit(0)).cast("bigint")
+                                .alias("violations")) for rule in OUTCOME_RULES])
+    return rows.select("outcome", F.inline(listed))
+
+
+CHANGE_COLUMNS = {"deaths": "Deaths", "population": "Population", "rate": "Crude_Rate"}
+
+
+def release_changes(exports: DataFrame) -> DataFrame:
+    """Zones that each re-release of an outcome file added, removed or changed, with both figures.
+
+    Every version is read as a file of its own. Each row then takes part twice,
+    as new in its release and as old in the next one, and one grouping by
+    release, zone code and occurrence brings the two sides together.
+    """
+    current = selected_files(exports).select("path", "file_name")
+    versions = exports.dropDuplicates(["path", "modified"]).join(current, "path")
+    version = F.concat(F.unix_micros("modified").cast("string"), F.lit("~"), "file_name")
+    folder = ExportFolder(versions.select(F.concat(F.lit(FOLDER_PREFIX), version).alias("path"), "modified", "content"))
+
+    wanted = ("County_Code", *CHANGE_COLUMNS.values())
+    releases = column_name_cleaning(folder).groupBy("file_name").agg(
+        *[F.min(F.when(F.col("cleaned") == c, F.col("position"))).alias(f"p_{c}") for c in wanted])
+    releases = releases.where(" AND ".join(f"p_{c} IS NOT NULL" for c in OUTCOME_COLUMNS)).join(
+        folder.reports.where("readable").select("file_name", "modified"), "file_name")
+    name = F.regexp_replace("file_name", "^-?[0-9]+~", "")
+    following = F.lead("modified").over(Window.partitionBy("name").orderBy("modified"))
+    before = F.lag("modified").over(Window.partitionBy("name").orderBy("modified"))
+    releases = releases.withColumn("name", name).withColumns({"following": following, "before": before})
+
+    rows = join_small(folder.rows.where("kept").select("file_name", "line", "fields"), releases,
+                      ["file_name"], "inner", FILE_ROWS)
+    rows = rows.withColumn("county_code", coerce_number(_field("County_Code"))).where("county_code IS NOT NULL")
+    same_code = Window.partitionBy("file_name", "county_code").orderBy("line")
+    figures = F.struct(*[strip_ws(_field(c)).alias(k) for k, c in CHANGE_COLUMNS.items()])
+    rows = rows.withColumns({"occurrence": F.row_number().over(same_code), "figures": figures})
+    sides = F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("modified")).alias("release"), F.lit(True).alias("is_new")),
+        F.struct(F.col("following").alias("release"), F.lit(False).alias("is_new")))
+    paired = rows.select("name", "county_code", "occurrence", "figures", F.inline(sides)).where(
+        "release IS NOT NULL").groupBy("name", "release", "county_code", "occurrence").agg(
+        F.max(F.when(F.col("is_new"), F.col("figures"))).alias("new"),
+        F.max(F.when(~F.col("is_new"), F.col("figures"))).alias("old"))
+
+    def same(k: str) -> Column:
+        old, new = F.col("old")[k], F.col("new")[k]
+        return old.eqNullSafe(new) | F.coalesce(coerce_number(old) == coerce_number(new), F.lit(False))
+
+    equal = same("deaths") & same("population") & same("rate")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+              .when(~equal, "changed"))
+    return paired.select(
+        F.col("name").alias("file_name"), F.col("release").alias("modified"), "county_code", "occurrence",
+        change.alias("change"), *[F.col(side)[k].alias(f"{side}_{k}") for k in CHANGE_COLUMNS
+                                  for side in ("old", "new")]).where("change IS NOT NULL")
+
+
 def typed_table(rows: DataFrame, columns: list) -> DataFrame:
     """A table from the lines of one file; ``columns`` holds its position, column_name and data_type rows."""
     def typed(column) -> Column:

@@ -51,6 +51,24 @@ def zone_points(zones: DataFrame) -> DataFrame:
                          F.col("p.x").alias("longitude"), F.col("p.y").alias("latitude"))
 
 
+def zone_neighbours(zones: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Pairs (a, b) of zone codes, as numbers and both ways, whose ring points meet.
+
+    Points lie in squares as wide as the tolerance, so those that meet are in
+    the same square or in adjoining ones.
+    """
+    points = zone_points(zones).select(
+        F.col("GEOID").cast("double").alias("code"), F.col("longitude").alias("x"), F.col("latitude").alias("y"),
+        F.floor(F.col("longitude") / tolerance).alias("i"), F.floor(F.col("latitude") / tolerance).alias("j")).distinct()
+    around = F.array(*[F.lit(k) for k in (-1, 0, 1)])
+    near = points.withColumn("di", F.explode(around)).withColumn("dj", F.explode(around)).select(
+        F.col("code").alias("b"), F.col("x").alias("xb"), F.col("y").alias("yb"),
+        (F.col("i") + F.col("di")).alias("i"), (F.col("j") + F.col("dj")).alias("j"))
+    meet = ((F.col("code") != F.col("b")) & (F.abs(F.col("x") - F.col("xb")) < tolerance)
+            & (F.abs(F.col("y") - F.col("yb")) < tolerance))
+    return points.join(near, ["i", "j"]).where(meet).select(F.col("code").alias("a"), "b").distinct()
+
+
 def zone_edges(zones: DataFrame) -> DataFrame:
     """One row per ring edge: GEOID, NAME, ring, x1, y1, x2, y2.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.functions.sizing import join_small
-from zonal.operators import raster, spatial, summary
+from zonal.operators import nearest, raster, spatial, summary
 from zonal.sources import read_raster_files, read_raster_pixels, read_zones
 
 
@@ -136,6 +136,19 @@ def zone_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("confidence").alias("mean_confidence"))
 
 
+def nearest_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest zone of every valid pixel that lies in none."""
+    zones = read_zones(spark, data_dir)
+    assigned = spatial.assign_zones(raster.pixel_points(*_inputs(spark, data_dir)), zones)
+    outside = assigned.where("county_code IS NULL").drop("county_code", "county_name")
+    return nearest.nearest_zone(outside, zones).select(
+        "path", "row", "col", "well_type", "category", "county_code", "distance_deg")
+
+
+def zone_boundary_cells(spark: SparkSession, data_dir: str, cell_size: float = 0.125) -> DataFrame:
+    return nearest.zone_boundary_cells(read_zones(spark, data_dir), cell_size)
+
+
 def stage_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in and out of each step of the cell flow.
 

@@ -57,3 +57,11 @@ def catalog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.outcome_rows(read_exports(spark, data_dir)).drop("line")
+
+
+def outcome_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.outcome_checks(read_exports(spark, data_dir))
+
+
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.release_changes(read_exports(spark, data_dir))

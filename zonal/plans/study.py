@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonal.operators import distribution, ingest, outcomes, regression
+from zonal.operators import distribution, ingest, outcomes, regression, spatial
 from zonal.plans import cells
 from zonal.session import shared_dir, stored
-from zonal.sources import read_exports
+from zonal.sources import read_exports, read_zones
 
 
 def outcome_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +64,12 @@ def wls_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.wls_diagnostics(_inputs(spark, data_dir))
 
 
+def residual_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether residuals of neighbouring zones are alike, per outcome."""
+    return regression.residual_autocorrelation(
+        _inputs(spark, data_dir), spatial.zone_neighbours(read_zones(spark, data_dir)))
+
+
 def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.trend_line(_inputs(spark, data_dir))
 
