@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonal.functions.crs import to_lonlat
+from zonal.functions.crs import is_geographic, to_lonlat
 from zonal.functions.geometry import strictly_inside_sql
 
 DEFAULT_CELL_SIZE = None
@@ -40,6 +40,9 @@ def zones_lonlat(zones: DataFrame) -> DataFrame:
         lon, lat = to_lonlat(F.col("crs"), p["x"], p["y"])
         return F.struct(lon.alias("x"), lat.alias("y"))
 
+    # The projections make a large expression, which layers in degrees do without.
+    if zones.where(~(F.col("crs").isNull() | is_geographic(F.col("crs")))).isEmpty():
+        return zones
     return zones.withColumn("rings", F.transform("rings", lambda ring: F.transform(ring, converted)))
 
 
