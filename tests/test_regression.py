@@ -87,3 +87,16 @@ def test_constant_x_has_no_slope(spark):
     rows = [("o", 3.0, 1.0, 0.1), ("o", 3.0, 2.0, 0.2), ("o", 3.0, 4.0, 0.4)]
     fit = regression.wls_fit(spark.createDataFrame(rows, "outcome string, x double, y double, w double")).first()
     assert fit["n"] == 3 and fit["slope"] is None and fit["intercept"] is None
+
+
+def test_durbin_watson_follows_codes_across_states(spark):
+    rng = np.random.default_rng(3)
+    codes = np.sort(rng.integers(1000, 6000, 60)).astype(float)  # some codes repeat, with their lines in order
+    x, y, w = rng.integers(1, 5, 60).astype(float), rng.normal(20, 5, 60), rng.uniform(1, 9, 60)
+    data = [("o", *map(float, v), k) for k, v in enumerate(zip(codes, x, y, w))]
+    inputs = spark.createDataFrame(data[::-1], SCHEMA)
+    fit = regression.wls_fit(inputs).first()
+    e = np.sqrt(w) * (y - fit["intercept"] - fit["slope"] * x)
+    expected = (np.diff(e) ** 2).sum() / (e ** 2).sum()
+    assert regression.wls_diagnostics(inputs).first()["durbin_watson"] == pytest.approx(expected, rel=1e-9)
+    assert regression.outcome_study(inputs).first()["durbin_watson"] == pytest.approx(expected, rel=1e-9)

@@ -74,7 +74,8 @@ def histogram_bins(outcomes: DataFrame) -> DataFrame:
     """Per outcome: n, min, max, bin count k and bin width by the automatic rule.
 
     Width = min(Sturges, max(Freedman-Diaconis, square-root / 2)); quartiles
-    are exact with linear interpolation, one small group per outcome.
+    are exact with linear interpolation. They are taken from counts of distinct
+    rates, which stay few however many rows there are: rates have one decimal.
     """
     stats = _values(outcomes).groupBy("outcome").agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),

@@ -139,13 +139,10 @@ def build_zone_index(zones: DataFrame, cell_size: float) -> DataFrame:
                              _cell(F.greatest(xa, xb) + _PAD, g))).alias("c"))
     boundary = touched.distinct().withColumn("is_boundary", F.lit(True))
 
-    # Every cell of each zone's bounding box.
-    bbox = edges.groupBy("GEOID", "NAME").agg(
-        _cell(F.min("xmin"), g).alias("c0"), _cell(F.max("xmax"), g).alias("c1"),
-        _cell(F.min("ymin"), g).alias("r0"), _cell(F.max("ymax"), g).alias("r1"))
-    cells = (bbox.withColumn("r", F.explode(F.sequence("r0", "r1")))
-             .withColumn("c", F.explode(F.sequence("c0", "c1")))
-             .select("GEOID", "NAME", "r", "c"))
+    # Cells inside a zone lie between boundary cells of their row.
+    spans = boundary.groupBy("GEOID", "r").agg(F.min("c").alias("c0"), F.max("c").alias("c1"))
+    cells = (spans.join(edges.select("GEOID", "NAME").distinct(), "GEOID")
+             .select("GEOID", "NAME", "r", F.explode(F.sequence("c0", "c1")).alias("c")))
     cells = (cells.join(boundary, ["GEOID", "r", "c"], "left")
              .join(band_edges, ["GEOID", "r"], "left"))
 
@@ -224,26 +221,29 @@ def prepare_index(zones: DataFrame, cell_size: float | None = DEFAULT_CELL_SIZE,
     return index, entries <= max_entries, g
 
 
-def assign_zones(points: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
+def with_matches(points: DataFrame, zones: DataFrame, cell_size: float | None = DEFAULT_CELL_SIZE,
+                 x: str = "longitude", y: str = "latitude") -> DataFrame:
+    """Each point once, with ``matches``: code and name of every zone that strictly contains it."""
+    index, small, g = prepare_index(zones, cell_size)
+    return point_zone_matches(points, index, x, y, g, broadcast=small)
+
+
+def assign_zones(points: DataFrame, zones: DataFrame, cell_size: float | None = DEFAULT_CELL_SIZE,
                  x: str = "longitude", y: str = "latitude") -> DataFrame:
     """Each point once per zone that strictly contains it; once with NULL zone otherwise.
 
     Adds ``county_code`` (GEOID text) and ``county_name`` (NAME) to the point columns.
     """
-    index, small, g = prepare_index(zones, cell_size)
-    matched = point_zone_matches(points, index, x, y, g, broadcast=small)
-    return (matched.withColumn("m", F.explode_outer("matches"))
+    return (with_matches(points, zones, cell_size, x, y).withColumn("m", F.explode_outer("matches"))
             .withColumn("county_code", F.col("m.GEOID"))
             .withColumn("county_name", F.col("m.NAME"))
             .drop("matches", "m"))
 
 
-def spatial_join(points: DataFrame, zones: DataFrame, cell_size: float = DEFAULT_CELL_SIZE,
+def spatial_join(points: DataFrame, zones: DataFrame, cell_size: float | None = DEFAULT_CELL_SIZE,
                  x: str = "longitude", y: str = "latitude") -> DataFrame:
     """Inner point-in-polygon join: one row per (point, containing zone) with GEOID."""
-    index, small, g = prepare_index(zones, cell_size)
-    matched = point_zone_matches(points, index, x, y, g, broadcast=small)
-    return (matched.withColumn("m", F.explode("matches"))
+    return (with_matches(points, zones, cell_size, x, y).withColumn("m", F.explode("matches"))
             .withColumn("GEOID", F.col("m.GEOID")).drop("matches", "m"))
 
 

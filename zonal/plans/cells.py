@@ -6,10 +6,9 @@ returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonal.functions.sizing import join_small
 from zonal.operators import nearest, raster, spatial, summary
 from zonal.sources import read_raster_files, read_raster_pixels, read_zones
 
@@ -150,34 +149,30 @@ def zone_boundary_cells(spark: SparkSession, data_dir: str, cell_size: float = 0
 
 
 def stage_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in and out of each step of the cell flow.
+    """Rows in and out of each step of the cell flow; stages that no row reaches are reported too.
 
-    Every stage contributes tagged (rows_in, rows_out) indicators to one union
-    that a single grouped sum reduces, so no stage result is joined to another.
+    One pass over the points serves all steps after the extraction: a point's
+    matches tell how many rows the assignment and the summary make of it. The
+    delivered rows are counted apart, from two columns of the pixel table.
     """
     files, pixels = _inputs(spark, data_dir)
-    registered = join_small(raster.band1(pixels), files.select("path", "layer"), ["path"],
-                            "inner", raster.FILE_BROADCAST_ROWS)
-    points = raster_to_points(spark, data_dir, ordered=False)
-    assigned = assign_zones(spark, data_dir)
-    kept = F.col("county_code").isNotNull() & F.col("county_name").isNotNull()
-
-    def tagged(df: DataFrame, stage, rows_in, rows_out) -> DataFrame:
-        return df.select(stage.alias("stage"), F.lit(rows_in).cast("bigint").alias("i")
-                         if not isinstance(rows_in, F.Column) else rows_in.cast("bigint").alias("i"),
-                         rows_out.cast("bigint").alias("o"))
-
-    parts = [
-        tagged(registered, F.concat(F.lit("extract_"), F.col("layer")), 1, F.lit(0)),
-        tagged(points, F.concat(F.lit("extract_"), F.col("well_type")), 0, F.lit(1)),
-        tagged(points, F.lit("assign"), 1, F.lit(0)),
-        tagged(assigned, F.lit("assign"), 0, F.lit(1)),
-        tagged(assigned, F.lit("aggregate"), 1, F.when(kept, 1).otherwise(0)),
-    ]
-    # Stages that no row reaches are reported too.
-    union = spark.createDataFrame([(s, 0, 0) for s in (
-        "extract_domestic", "extract_public", "assign", "aggregate")], "stage string, i bigint, o bigint")
-    for part in parts:
-        union = union.unionByName(part)
-    return (union.groupBy("stage").agg(F.sum("i").alias("rows_in"), F.sum("o").alias("rows_out"))
-            .withColumn("removed", F.col("rows_in") - F.col("rows_out")))
+    delivered = raster.band1(pixels).groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    delivered = delivered.join(files.select("path", F.col("layer").alias("well_type")), "path")
+    points = spatial.with_matches(raster_to_points(spark, data_dir, ordered=False), read_zones(spark, data_dir))
+    named = F.size(F.filter("matches", lambda m: m["GEOID"].isNotNull() & m["NAME"].isNotNull()))
+    zero = F.lit(0).cast("bigint")
+    counts = delivered.select("well_type", "n", zero.alias("points"), zero.alias("assigned"), zero.alias("kept")).union(
+        points.groupBy("well_type").agg(
+            zero, F.count(F.lit(1)), F.sum(F.greatest(F.size("matches"), F.lit(1))), F.sum(named)))
+
+    def of_layer(column: str, layer: str) -> Column:
+        return F.sum(F.when(F.col("well_type") == layer, F.col(column)))
+
+    stages = {"extract_domestic": (of_layer("n", "domestic"), of_layer("points", "domestic")),
+              "extract_public": (of_layer("n", "public"), of_layer("points", "public")),
+              "assign": (F.sum("points"), F.sum("assigned")),
+              "aggregate": (F.sum("assigned"), F.sum("kept"))}
+    rows = [F.struct(F.lit(stage).alias("stage"), F.coalesce(i, zero).alias("rows_in"), F.coalesce(o, zero).alias("rows_out"))
+            for stage, (i, o) in stages.items()]
+    return counts.agg(F.array(*rows).alias("stages")).select(F.inline("stages")).withColumn(
+        "removed", F.col("rows_in") - F.col("rows_out"))
