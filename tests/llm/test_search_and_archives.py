@@ -7,7 +7,8 @@ import numpy as np
 from zonal.llm import archives, token_files, topk
 
 
-def test_top_k_equals_brute_force(spark):
+def test_top_k_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK", 7)
     rng = np.random.default_rng(2)
     vectors = rng.integers(-50, 50, (400, 12)) * (rng.random((400, 12)) < 0.4)
     vectors[7] = vectors[8]

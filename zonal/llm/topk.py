@@ -7,8 +7,9 @@ the k-th best score are non-essential: only the postings of the others are
 traversed, and the weak terms are looked up for items that stay competitive.
 The best of every task are merged into the final ranks.
 
-Queries go to the tasks in blocks of ``BLOCK`` vectors, so what is broadcast has
-a fixed bound and a task's memory does not grow with the number of queries.
+Queries pass through in blocks of ``BLOCK`` vectors. The matches of a block are
+written before the next one is read, so neither a task's memory nor the driver's
+grows with the number of queries.
 
 Odd input: null vectors and vectors with a null or non-finite component take no
 part. An item never answers a query of the same id. Rows that repeat an id are
@@ -18,6 +19,7 @@ items of their own; as queries, one of them counts. Ties go to the smaller id.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonal.llm.tables import read_table
+from zonal.session import scratch_path
 
 BLOCK = 2048
 SCALE = 1024
@@ -107,23 +110,19 @@ def top_k(items: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both tables have id and weights (array<bigint>); position in the array is the term.
     """
-    found, ids, vectors = None, [], []
-
-    def with_block(found: DataFrame | None) -> DataFrame:
-        part = items.select("id", "weights").mapInArrow(
-            _searcher(list(ids), list(vectors), k), "query_id bigint, id bigint, score bigint")
-        return part if found is None else found.union(part)
-
-    for row in queries.groupBy("id").agg(F.min("weights").alias("weights")).toLocalIterator():
-        ids.append(row["id"])
-        vectors.append(np.array(row["weights"], np.int64))
-        if len(ids) == BLOCK:
-            found = with_block(found)
-            ids, vectors = [], []
-    if ids or found is None:
-        if not ids:  # no queries, no results
-            return items.sparkSession.createDataFrame([], "query_id bigint, rank int, id bigint, score bigint")
-        found = with_block(found)
+    spark, path = items.sparkSession, scratch_path(items.sparkSession, "best-matches")
+    kind = "query_id bigint, id bigint, score bigint"
+
+    def search(block: list) -> None:
+        ids, vectors = [row["id"] for row in block], [np.array(row["weights"], np.int64) for row in block]
+        found = items.select("id", "weights").mapInArrow(_searcher(ids, vectors, k), kind)
+        found.write.mode("append").parquet(path)
+
+    rows = queries.groupBy("id").agg(F.min("weights").alias("weights")).toLocalIterator()
+    while block := list(islice(rows, BLOCK)):
+        search(block)
+    spark.createDataFrame([], kind).write.mode("append").parquet(path)  # without queries, an empty result
+    found = spark.read.schema(kind).parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "id", "score")
