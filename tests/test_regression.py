@@ -2,7 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from zonal.functions.sizing import fits_broadcast
+from zonal.functions.stats import normal_omnibus
 from zonal.operators import regression
 
 X = [1, 1, 2, 2, 3, 3, 4, 4]
@@ -100,3 +103,16 @@ def test_durbin_watson_follows_codes_across_states(spark):
     expected = (np.diff(e) ** 2).sum() / (e ** 2).sum()
     assert regression.wls_diagnostics(inputs).first()["durbin_watson"] == pytest.approx(expected, rel=1e-9)
     assert regression.outcome_study(inputs).first()["durbin_watson"] == pytest.approx(expected, rel=1e-9)
+
+
+def test_omnibus_without_skewness(spark):
+    samples = spark.createDataFrame([(50, 0.0, 2.5), (300, -1.2, 6.5)], "n int, skew double, kurtosis double")
+    found = [r[0] for r in samples.select(normal_omnibus(*map(F.col, samples.columns))).collect()]
+    # A symmetric sample leaves the kurtosis score alone: its square, by the published formula.
+    assert found == pytest.approx([0.353259, 79.798163], abs=1e-6)
+
+
+def test_broadcast_is_bounded_in_rows_and_bytes(spark):
+    rows = spark.createDataFrame([("x" * 100, [1.0, 2.0], 1)] * 10, "path string, transform array<double>, n int")
+    assert fits_broadcast(rows) and fits_broadcast(rows.limit(0))
+    assert not fits_broadcast(rows, max_rows=9) and not fits_broadcast(rows, max_bytes=1000)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonal.functions.numeric import safe_ratio
+
 
 def regularized_beta(x: Column, a: Column, b: Column) -> Column:
     """I_x(a, b), the regularised incomplete beta function."""
@@ -45,29 +47,22 @@ def t_quantile(prob: float, dof: Column, iterations: int = 80) -> Column:
 
 
 def normal_omnibus(n: Column, skew: Column, kurtosis: Column) -> Column:
-    """D'Agostino-Pearson K^2: squared skewness and kurtosis test statistics, summed.
+    """D'Agostino-Pearson K^2: the squares of a skewness and a kurtosis score, summed.
 
     ``skew`` is m3/m2^1.5 and ``kurtosis`` is m4/m2^2 (3 for a normal sample).
+    Both scores are about standard normal for samples of eight or more.
     """
-    nn = n.cast("double")
-    # Skewness test (D'Agostino 1970).
-    y = skew * F.sqrt(((nn + 1) * (nn + 3)) / (6.0 * (nn - 2)))
-    beta2 = (3.0 * (nn * nn + 27 * nn - 70) * (nn + 1) * (nn + 3)
-             / ((nn - 2) * (nn + 5) * (nn + 7) * (nn + 9)))
-    w2 = F.lit(-1.0) + F.sqrt(2 * (beta2 - 1))
-    delta = F.lit(1.0) / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
-    z_skew = delta * F.log(y / alpha + F.sqrt((y / alpha) * (y / alpha) + 1))
-    # Kurtosis test (Anscombe and Glynn 1983).
-    e = 3.0 * (nn - 1) / (nn + 1)
-    var_b2 = 24.0 * nn * (nn - 2) * (nn - 3) / ((nn + 1) * (nn + 1) * (nn + 3) * (nn + 5))
-    x = (kurtosis - e) / F.sqrt(var_b2)
-    sqrt_beta1 = (6.0 * (nn * nn - 5 * nn + 2) / ((nn + 7) * (nn + 9))
-                  * F.sqrt((6.0 * (nn + 3) * (nn + 5)) / (nn * (nn - 2) * (nn - 3))))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + F.sqrt(1 + 4.0 / (sqrt_beta1 * sqrt_beta1)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + x * F.sqrt(2 / (a - 4.0))
-    term2 = F.when(denom != 0, F.signum(denom) * F.pow((1 - 2.0 / a) / F.abs(denom), 1 / 3.0))
-    z_kurt = (term1 - term2) / F.sqrt(2 / (9.0 * a))
-    return z_skew * z_skew + z_kurt * z_kurt
+    n = n.cast("double")
+    # D'Agostino (1970): variance and excess kurtosis of a normal sample's skewness.
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    excess = 36 * (n - 7) * (n * n + 2 * n - 5) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w_squared = F.sqrt(2 * excess + 4) - 1
+    skew_score = F.asinh(skew * F.sqrt((w_squared - 1) / (2 * variance))) / F.sqrt(F.log(w_squared) / 2)
+    # Anscombe and Glynn (1983): mean, variance and skewness of its excess kurtosis.
+    spread = F.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 3) * (n + 5))) / (n + 1)
+    lean = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / lean * (2 / lean + F.sqrt(1 + 4 / (lean * lean)))
+    standard = (kurtosis - 3 + 6 / (n + 1)) / spread
+    ratio = safe_ratio(1 - 2 / freedom, 1 + standard * F.sqrt(2 / (freedom - 4)))
+    kurtosis_score = (1 - 2 / (9 * freedom) - F.cbrt(ratio)) * F.sqrt(9 * freedom / 2)
+    return skew_score * skew_score + kurtosis_score * kurtosis_score
