@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -168,6 +169,29 @@ def test_language_model_prefers_familiar_text(spark):
     assert found[3]["n_words"] == 0 and found[3]["per_word"] is None
 
 
+def test_rare_word_does_not_score_as_a_frequent_one_with_its_code(spark, monkeypatch):
+    def code(word):
+        return xxhash.xxh3_64_intdigest(word.encode()) % language_model.CODES
+    rare, new = [w for w in (f"q{k}" for k in range(40_000)) if code(w) == code("cat")][:2]
+    texts = ["the cat sat on the mat " * 50] * 20 + [f"the {rare} sat on the mat"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model = language_model.train_model(table)
+    trial = spark.createDataFrame([(k, f"the {w} sat on the mat") for k, w in enumerate(["cat", rare, new])]
+                                  + [(3, f"{rare} {rare}"), (3, "")], table.schema)
+
+    def scores():
+        return sorted((r["doc_id"], r["n_words"], r["log_likelihood"])
+                      for r in language_model.score_documents(trial, model).collect())
+    found = scores()
+    values = [r[2] for r in found]
+    # The network sees the same codes, so scores differ by the counts 1000, 1 and none (as 1).
+    assert values[0] - values[1] == pytest.approx(np.log(1000), abs=1e-4)
+    assert values[1] == pytest.approx(values[2], abs=1e-4)
+    assert [r[:2] for r in found] == [(0, 6), (1, 6), (2, 6), (3, 0), (3, 2)]
+    monkeypatch.setattr(language_model, "COMMON", 1)  # every word is joined
+    assert [r[2] for r in scores()] == pytest.approx(values, abs=1e-4)
+
+
 def test_empty_tables(docs):
     empty = docs.limit(0)
     assert near_duplicates.near_duplicates(empty).count() == 0
