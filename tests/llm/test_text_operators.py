@@ -81,6 +81,15 @@ def test_outliers_go_and_clean_documents_stay(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(300))
 
 
+def test_outliers_of_a_rare_language_go(spark):
+    rows = [(k, prose(k, 120 + k % 50), "en", "s") for k in range(150)]
+    rows += [(1000 + k, prose(k, 150), lang, "t") for k, lang in enumerate(["de", "de", "xx", None])]
+    rows += [(2000 + k, prose(k, 200).replace(" ", "%%% "), lang, "t") for k, lang in enumerate(["de", "xx", None])]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    kept = sorted(r["doc_id"] for r in quality.keep_good_documents(table).collect())
+    assert kept == [*range(150), *range(1000, 1004)]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     values = ["4785380592391139", "4785 3805 9239 1139", "152.143.123.131", "1987-02-28", "123-45-6789",
               "a.b9@mail5.example.com", "999.1.1.1", "4785380592391138", "1987-02-30", None, ""]

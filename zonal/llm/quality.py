@@ -13,7 +13,7 @@ Every document takes part; nothing is sampled.
 Odd input: a null text counts as empty and fails the base rule. A null language
 or source is a value like any other. Groups with fewer than ``MIN_GROUP``
 documents are measured against their language as a whole, and where that is
-small too, only the base rule applies.
+small too, against the documents of all languages, however few there are.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MIN_GROUP = 100
 C_STEPS = 6
+# Origins that stand for a whole language and for all languages (with a null language).
+LANGUAGE, EVERYTHING = "*", "**"
 # Chi-squared values for four dimensions: the median, the 97.5 % point for the final
 # reweighting and the rejection limit (one clean document in 100,000 for normal data).
 CHI2_MEDIAN, CHI2_REWEIGHT, CHI2_REJECT = 3.357, 11.14, 28.47
@@ -159,7 +161,7 @@ def _with_estimate(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _grouped(vectors: DataFrame) -> DataFrame:
-    """Vectors once under their source, where it is large enough, and once under '*'."""
+    """Vectors under their source, where it is large enough, under their language and under all."""
     sizes = vectors.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("size"))
     sizes = sizes.where(F.col("size") >= MIN_GROUP).select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"))
@@ -167,14 +169,16 @@ def _grouped(vectors: DataFrame) -> DataFrame:
                        & vectors["source"].eqNullSafe(sizes["_source"]), "left_semi")
     origin = F.concat(F.lit("="), F.coalesce("source", F.lit("")))
     return (own.withColumn("origin", origin)
-            .unionByName(vectors.withColumn("origin", F.lit("*"))).drop("source"))
+            .unionByName(vectors.withColumn("origin", F.lit(LANGUAGE)))
+            .unionByName(vectors.withColumns({"origin": F.lit(EVERYTHING), "lang": F.lit(None).cast("string")}))
+            .drop("source"))
 
 
 def fit_estimates(docs_stats: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimate of each language and source.
 
     ``docs_stats`` has lang, source and stats. Returns lang, origin ('=' and the
-    source, or '*' for the whole language), center and inverse.
+    source, '*' for the whole language or '**' for all languages), center and inverse.
     """
     usable = docs_stats.where(~base_failed(F.col("stats")))
     vectors = usable.select("lang", "source", *[
@@ -185,7 +189,7 @@ def fit_estimates(docs_stats: DataFrame) -> DataFrame:
     start = rows.groupBy("lang", "origin").agg(
         F.count(F.lit(1)).alias("size"),
         F.array(*[F.percentile_approx(f, 0.5) for f in FEATURES]).alias("center"))
-    start = start.where(F.col("size") >= MIN_GROUP).drop("size")
+    start = start.where((F.col("size") >= MIN_GROUP) | (F.col("origin") == EVERYTHING)).drop("size")
     flat = np.diag(1 / np.square(SPREAD_FLOOR)).ravel()
     estimates = stored(start.withColumn("inverse", F.array(*[F.lit(float(x)) for x in flat])),
                        "quality-estimates")
@@ -210,18 +214,20 @@ def with_verdict(docs: DataFrame, estimates: DataFrame) -> DataFrame:
     """Add base_failed, distance and kept to rows with lang, source and stats."""
     def renamed(rows: DataFrame, tag: str) -> DataFrame:
         return rows.toDF(*[f"_{tag}_{c}" for c in rows.columns])
-    own = renamed(estimates.where(F.col("origin") != "*"), "own")
-    whole = renamed(estimates.where(F.col("origin") == "*"), "all")
+    own = renamed(estimates.where(F.col("origin").startswith("=")), "own")
+    whole = renamed(estimates.where(F.col("origin") == LANGUAGE), "all")
+    every = renamed(estimates.where(F.col("origin") == EVERYTHING), "any")  # one row, or none
     origin = F.concat(F.lit("="), F.coalesce(docs["source"], F.lit("")))
     rows = (docs.join(own, docs["lang"].eqNullSafe(own["_own_lang"]) & (origin == own["_own_origin"]), "left")
-            .join(whole, docs["lang"].eqNullSafe(whole["_all_lang"]), "left"))
+            .join(whole, docs["lang"].eqNullSafe(whole["_all_lang"]), "left")
+            .join(F.broadcast(every), F.lit(True), "left"))
     rows = rows.withColumns(dict(zip(FEATURES, features(F.col("stats")))))
     rows = rows.withColumns({
         "base_failed": base_failed(F.col("stats")),
-        "distance": distance(F.coalesce("_own_center", "_all_center"),
-                             F.coalesce("_own_inverse", "_all_inverse"))})
+        "distance": distance(F.coalesce("_own_center", "_all_center", "_any_center"),
+                             F.coalesce("_own_inverse", "_all_inverse", "_any_inverse"))})
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CHI2_REJECT)
-    return rows.withColumn("kept", kept).drop(*FEATURES, *own.columns, *whole.columns)
+    return rows.withColumn("kept", kept).drop(*FEATURES, *own.columns, *whole.columns, *every.columns)
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:
