@@ -5,6 +5,7 @@ All texts and personal data here are made up for the tests.
 
 import hashlib
 import os
+import re
 import zlib
 
 import numpy as np
@@ -102,6 +103,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert all(new[v] == v for v in values[6:])
 
 
+def test_numbers_and_dates_of_other_countries(spark):
+    values = ["+17435553824", "7435553824", "+1 (743) 555-3824", "+49 30 1234567", "+33 1 23 45 67 89", "01 23 45 67 89",
+              "06 12 34 56 78", "030/1234567", "(030) 1234567", "612 345 678", "28.2.1987", "3/11/1987", "1.2.1987"]
+    rows = spark.createDataFrame([(v, f"Tel. {v}, 2024 x") for v in values], "value string, text string").select(
+        "value", pseudonyms.pseudonymised(F.col("text")).alias("new")).collect()
+    new = {r["value"]: r["new"].removeprefix("Tel. ").removesuffix(", 2024 x") for r in rows}
+    for value in values:
+        assert new[value] != value and re.sub(r"\d", "9", new[value]) == re.sub(r"\d", "9", value)
+    digits = {v: re.sub(r"\D", "", n) for v, n in new.items()}
+    assert digits["+17435553824"] == "1" + digits["7435553824"] == digits["+1 (743) 555-3824"]
+    assert digits["+33 1 23 45 67 89"][2:] == digits["01 23 45 67 89"][1:]
+    days = spark.range(28 * 9).select(F.concat_ws(".", F.col("id") % 28 + 1, F.floor(F.col("id") / 28) + 1,
+                                                  F.lit("1987")).alias("text"))
+    assert days.select(pseudonyms.pseudonymised(F.col("text"))).distinct().count() == 28 * 9
+
+
 def test_dates_are_permuted_one_to_one(spark):
     days = spark.range(1500).select(F.date_format(F.date_add(F.lit("1999-01-01").cast("date"), F.col("id").cast("int")),
                                                   "yyyy-MM-dd").alias("text"))

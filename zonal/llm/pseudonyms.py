@@ -31,8 +31,16 @@ WALK = 64
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/.])\d{2}[/.]\d{2}[/.]\d{4}(?![\d/])"
-PHONE = r"(?<![\d.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/.])\d{1,2}[/.]\d{1,2}[/.]\d{4}(?![\d/])"
+# Groupings of known length come first, so that a number that follows is not taken for a part.
+PHONE = r"(?<![\d.])(?:" + "|".join([
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-]?)\d{3}[ .-]?\d{4}",  # 3-3-4
+    r"(?:\+33[ .-]?|0)[1-9](?:[ .-]?\d{2}){4}",  # French pairs
+    r"[6-9]\d{2}(?: \d{3}){2}|[6-9]\d{2}(?: \d{2}){3}|[89]\d \d{3} \d{2} \d{2}",  # Spanish
+    r"\+\d(?:[ ./-]?(?:\(\d{1,4}\) ?)?\d){7,14}",  # international
+    r"\(0[1-9]\d{0,3}\) ?\d(?:[ ./-]?\d){3,8}|0[1-9](?:[ ./-]?\d){6,10}",  # area code with its zero
+]) + r")(?!\d)"
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 CARD = r"(?<!\d)(?:\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d)"
 # All but addresses of mail start with one of a few signs, which rules out most of a text at once.
 PERSONAL = f"{EMAIL}|(?=[0-9+(])(?:{'|'.join([ADDRESS, SOCIAL, DATE, PHONE, CARD])})"
@@ -112,7 +120,7 @@ def _card(value: Column, key: str) -> Column:
     def new_number(payload: Column) -> Column:
         left = F.length(payload) - 9
         new = permuted(_halves(F.substring(payload, F.lit(1), left), F.substring(payload, left + 1, F.lit(9))),
-                       F.rpad(F.lit("1"), left + 1, "0").cast("bigint"), F.lit(10 ** 9),
+                       _power_of_ten(left), F.lit(10 ** 9),
                        F.concat(F.lit(f"{key}|card"), left.cast("string")))
         number = _let(new, lambda n: F.concat(_padded(n["a"], left), _padded(n["b"], 9)))
         return _let(number, lambda n: F.concat(n, check_digit(n)))
@@ -124,16 +132,24 @@ def _card(value: Column, key: str) -> Column:
     return _let(_digits(value), replaced)
 
 
-def _phone(value: Column, key: str) -> Column:
-    """The last ten digits move; a country code stays."""
-    half = F.lit(10 ** 5)
+def _power_of_ten(exponent: Column) -> Column:
+    return F.rpad(F.lit("1"), exponent + 1, "0").cast("bigint")
+
 
+def _phone(value: Column, key: str) -> Column:
+    """The digits after a country code or a leading zero move, among numbers of their length."""
     def replaced(digits: Column) -> Column:
-        size = F.length(digits)
-        new = permuted(_halves(F.substring(digits, size - 9, F.lit(5)), F.right(digits, F.lit(5))),
-                       half, half, F.lit(f"{key}|phone"))
-        return _refilled(value, _let(new, lambda n: F.concat(
-            F.substring(digits, F.lit(1), size - 10), _padded(n["a"], 5), _padded(n["b"], 5))))
+        kept = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise(
+            F.regexp_extract(digits, "^0", 0))
+        return _let(kept, lambda k: _refilled(value, F.concat(k, moved(F.substring(
+            digits, F.length(k) + 1, F.length(digits))))))
+
+    def moved(number: Column) -> Column:
+        right = F.floor(F.length(number) / 2).cast("int")
+        left = F.length(number) - right
+        new = permuted(_halves(F.substring(number, F.lit(1), left), F.substring(number, left + 1, right)),
+                       _power_of_ten(left), _power_of_ten(right), F.lit(f"{key}|phone"))
+        return _let(new, lambda n: F.concat(_padded(n["a"], left), _padded(n["b"], right)))
     return _let(_digits(value), replaced)
 
 
@@ -163,29 +179,35 @@ def _social(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Year-month-day with hyphens, day.month.year with dots, either order with slashes."""
-    year_first = value.contains("-")
+    """Year-month-day with hyphens, day.month.year with dots, either order with slashes.
 
-    def shown(s: Column) -> Column:
-        year = _padded(s["a"] + FIRST_YEAR, 4)
-        pair = F.concat(_padded(F.floor(s["b"] / 31) + 1, 2), _padded(s["b"] % 31 + 1, 2))
-        return _refilled(value, F.when(year_first, F.concat(year, pair)).otherwise(F.concat(pair, year)))
+    Days and months keep their number of digits.
+    """
+    year_first = value.contains("-")
 
     def exists(text: Column) -> Column:
         return F.coalesce(*[F.try_to_date(text, f) for f in (
-            "yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")]).isNotNull()
-
-    def replaced(digits: Column) -> Column:  # year, then the two fields in their order
-        first, second = (F.substring(digits, k, 2).cast("int") for k in (5, 7))
-        old = _halves(F.left(digits, F.lit(4)).cast("int") - FIRST_YEAR, (first - 1) * 31 + second - 1)
-        known = exists(value) & F.left(digits, F.lit(4)).between(str(FIRST_YEAR), str(FIRST_YEAR + YEARS - 1))
-        kind = F.concat(F.lit(f"{key}|date"), F.when(year_first, "-").otherwise(F.substring(value, 3, 1)))
+            "yyyy-MM-dd", "d.M.yyyy", "d/M/yyyy", "M/d/yyyy")]).isNotNull()
+
+    def replaced(fields: Column) -> Column:  # year, then the two others in their order
+        year, first, second = (fields[k] for k in range(3))
+        sizes = [F.when(F.length(f) == 1, 9).otherwise(31) for f in (first, second)]
+
+        def shown(s: Column) -> Column:
+            new_year = _padded(s["a"] + FIRST_YEAR, 4)
+            pair = F.concat(_padded(F.floor(s["b"] / sizes[1]) + 1, F.length(first)),
+                            _padded(s["b"] % sizes[1] + 1, F.length(second)))
+            return _refilled(value, F.when(year_first, F.concat(new_year, pair)).otherwise(F.concat(pair, new_year)))
+
+        old = _halves(year.cast("int") - FIRST_YEAR,
+                      (first.cast("int") - 1) * sizes[1] + second.cast("int") - 1)
+        known = exists(value) & year.between(str(FIRST_YEAR), str(FIRST_YEAR + YEARS - 1))
+        kind = F.concat(F.lit(f"{key}|date"), F.regexp_extract(value, "[-./]", 0))
         return F.when(known, _let(permuted_within(
-            old, F.lit(YEARS), F.lit(31 * 31), kind, lambda s: exists(shown(s))), shown)).otherwise(value)
+            old, F.lit(YEARS), sizes[0] * sizes[1], kind, lambda s: exists(shown(s))), shown)).otherwise(value)
 
-    digits = _digits(value)
-    return _let(F.when(year_first, digits).otherwise(
-        F.concat(F.right(digits, F.lit(4)), F.left(digits, F.lit(4)))), replaced)
+    return _let(F.split(value, "[-./]"), lambda f: _let(
+        F.when(year_first, f).otherwise(F.array(f[2], f[0], f[1])), replaced))
 
 
 def _email(value: Column, key: str) -> Column:
