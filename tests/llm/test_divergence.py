@@ -63,8 +63,14 @@ def test_odd_rows(spark, least):
     rows = [Row(k % 5 or None, (None, "en", "")[k % 3], ("a", "b", None, "c")[k % 4], texts[k % 7], "extra")
             for k in range(40)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    assert as_set(source_divergence(docs, least)) == plain_divergence(
-        [r.asDict() for r in docs.collect()], least)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 3)  # so that the counts of a word come in several batches
+    try:
+        assert as_set(source_divergence(docs, least)) == plain_divergence(
+            [r.asDict() for r in docs.collect()], least)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def test_empty_table_and_languages_without_terms(spark):
