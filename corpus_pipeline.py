@@ -27,8 +27,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data."""
-    return pseudonymise_documents(docs)
+    """Put pseudonyms in place of personal data.
+
+    ``spark.zonal.pseudonyms.key`` names the secret key, to link values with those of other runs.
+    """
+    return pseudonymise_documents(docs, spark.conf.get("spark.zonal.pseudonyms.key", None))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

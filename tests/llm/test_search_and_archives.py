@@ -54,3 +54,16 @@ def test_token_counts_across_blocks(spark, tmp_path, monkeypatch):
     assert [r["n_tokens"] for r in found] == [*sizes, 2]
     assert [r["ended"] for r in found] == [True] * len(sizes) + [False]
     assert found[2]["start"] == 5
+
+
+def test_batch_without_weight_for_a_term(spark):
+    rows = [(0, [3, 5]), (1, [2, 1]), (2, [0, 4])]
+    items = spark.createDataFrame(rows, "id bigint, weights array<bigint>").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        found = topk.top_k(items, items, 2).orderBy("query_id", "rank").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert [(r["query_id"], r["id"], r["score"]) for r in found] == [
+        (0, 2, 20), (0, 1, 11), (1, 0, 11), (1, 2, 4), (2, 0, 20), (2, 1, 4)]

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from zonal.llm import language_model, near_duplicates, packing, pseudonyms, quality, sharding, transducer
 from zonal.llm.tokens import byte_bpe
 
+KEY = "made up for these tests"
 WORDS = [f"w{k}" for k in range(400)]
 
 
@@ -95,7 +96,7 @@ def test_pseudonyms_keep_format_and_links(spark):
     values = ["4785380592391139", "4785 3805 9239 1139", "152.143.123.131", "1987-02-28", "123-45-6789",
               "a.b9@mail5.example.com", "999.1.1.1", "4785380592391138", "1987-02-30", None, ""]
     rows = spark.createDataFrame([(v,) for v in values], "text string").select(
-        "text", pseudonyms.pseudonymised(F.col("text")).alias("new")).collect()
+        "text", pseudonyms.pseudonymised(F.col("text"), KEY).alias("new")).collect()
     new = {r["text"]: r["new"] for r in rows}
     for value in values[:6]:
         assert new[value] != value and len(new[value].split(".")) == len(value.split("."))
@@ -107,7 +108,7 @@ def test_numbers_and_dates_of_other_countries(spark):
     values = ["+17435553824", "7435553824", "+1 (743) 555-3824", "+49 30 1234567", "+33 1 23 45 67 89", "01 23 45 67 89",
               "06 12 34 56 78", "030/1234567", "(030) 1234567", "612 345 678", "28.2.1987", "3/11/1987", "1.2.1987"]
     rows = spark.createDataFrame([(v, f"Tel. {v}, 2024 x") for v in values], "value string, text string").select(
-        "value", pseudonyms.pseudonymised(F.col("text")).alias("new")).collect()
+        "value", pseudonyms.pseudonymised(F.col("text"), KEY).alias("new")).collect()
     new = {r["value"]: r["new"].removeprefix("Tel. ").removesuffix(", 2024 x") for r in rows}
     for value in values:
         assert new[value] != value and re.sub(r"\d", "9", new[value]) == re.sub(r"\d", "9", value)
@@ -116,13 +117,13 @@ def test_numbers_and_dates_of_other_countries(spark):
     assert digits["+33 1 23 45 67 89"][2:] == digits["01 23 45 67 89"][1:]
     days = spark.range(28 * 9).select(F.concat_ws(".", F.col("id") % 28 + 1, F.floor(F.col("id") / 28) + 1,
                                                   F.lit("1987")).alias("text"))
-    assert days.select(pseudonyms.pseudonymised(F.col("text"))).distinct().count() == 28 * 9
+    assert days.select(pseudonyms.pseudonymised(F.col("text"), KEY)).distinct().count() == 28 * 9
 
 
 def test_dates_are_permuted_one_to_one(spark):
     days = spark.range(1500).select(F.date_format(F.date_add(F.lit("1999-01-01").cast("date"), F.col("id").cast("int")),
                                                   "yyyy-MM-dd").alias("text"))
-    new = [r[0] for r in days.select(pseudonyms.pseudonymised(F.col("text"))).collect()]
+    new = [r[0] for r in days.select(pseudonyms.pseudonymised(F.col("text"), KEY)).collect()]
     assert len(set(new)) == 1500
     assert all(np.datetime64(d) for d in new)
 
@@ -230,3 +231,29 @@ def test_digest_of_decoded_text(docs):
     coded = transducer.encode_and_decode(docs.where("doc_id = 8")).first()
     assert coded["decoded"] == "two</w> words</w>"
     assert hashlib.sha256(coded["decoded"].encode()).hexdigest()
+
+
+def test_documents_that_share_an_id_stay_unless_they_are_copies(spark):
+    texts = [(0, prose(1, 90)), (0, prose(2, 90)), (3, prose(3, 90)), (5, prose(3, 90) + " end"), (5, prose(4, 90)),
+             (5, prose(4, 90)), (None, prose(1, 90)), (7, None), (7, "")]
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    kept = near_duplicates.keep_one_of_each_class(docs).collect()
+    want = [t for k, t in enumerate(texts) if k not in (3, 5)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, want))
+
+
+@pytest.mark.parametrize("text", [" " * 1_500_000, "a" + " " * 20_000 + "b  c", "x \n" + "\t\u3000" * 5_000 + "\n\n9 ",
+                                  "end" + "\n" * 3_000])
+def test_long_white_space_has_the_ids_of_the_library(text):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert byte_bpe(os.environ["TOKENIZER_DIR"]).encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_keys_of_pseudonyms(spark):
+    docs = spark.createDataFrame([(1, "1987-02-28 and 1987-02-28")], "doc_id int, text string")
+    with pytest.raises(ValueError):
+        pseudonyms.pseudonymise_documents(docs, "short")
+    [own] = pseudonyms.pseudonymise_documents(docs, KEY).collect()
+    assert [own] == pseudonyms.pseudonymise_documents(docs, KEY).collect()
+    first, second = pseudonyms.pseudonymise_documents(docs).first()["text"].split(" and ")
+    assert first == second != "1987-02-28"

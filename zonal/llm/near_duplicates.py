@@ -49,26 +49,23 @@ class _WordHashes(dict):
     """Stable 64-bit hashes of words, remembered for frequent ones."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
+        if len(self) >= 100_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
 
-_hash_of = _WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _PRIME
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(text: bytes | None) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's runs of five words."""
+def shingle_set(text: bytes | None, hash_of: dict[bytes, int]) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of the text's runs of five words; ``hash_of`` gives those of words."""
     words = text.split() if text else []
     if not words:
         return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(_hash_of.__getitem__, words), np.uint64, len(words))
+    hashes = np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words))
     n = max(1, len(hashes) - WORDS + 1)
     joined = np.zeros(n, np.uint64)
     for k in range(min(WORDS, len(hashes))):
@@ -96,10 +93,11 @@ def _texts(column: pa.Array) -> Iterator[bytes | None]:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hash_of = _WordHashes()
     for batch in batches:
         ids, sizes, rows = [], [], []
         for text in _texts(batch.column("text")):
-            shingles = shingle_set(text)
+            shingles = shingle_set(text, hash_of)
             ids.append(_set_id(shingles))
             sizes.append(len(shingles))
             rows.append(_sketch(shingles))
@@ -109,11 +107,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(BAND_ROWS):
             band = _mixed(band + parts[:, :, k])
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+            batch.column("doc_id"), batch.column("text_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
             pa.array([row.tobytes() for row in sketch.astype(np.uint8)], pa.binary()),
             pa.ListArray.from_arrays(np.arange(0, band.size + 1, BANDS, dtype=np.int32),
                                      band.astype(np.int64).ravel())],
-            names=["doc_id", "set_id", "size", "sketch", "bands"])
+            names=["doc_id", "text_id", "set_id", "size", "sketch", "bands"])
 
 
 @lru_cache
@@ -270,9 +268,10 @@ def _verify(threshold: float):
 
 def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace texts by their shingle sets, where the text is the one that stands for the set."""
+    hash_of = _WordHashes()
     for batch in batches:
         for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-            sets = [shingle_set(t) for t in _texts(part.column("text"))]
+            sets = [shingle_set(t, hash_of) for t in _texts(part.column("text"))]
             fits = pa.array([_set_id(s) == k for s, k in zip(sets, part.column("set_id").to_pylist())],
                             pa.bool_())
             rows = part.drop_columns(["text"]).append_column(
@@ -280,16 +279,14 @@ def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield rows.filter(fits)
 
 
-def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Class and number of links of every document: doc_id, class_id, n_links, n_copies.
+def _classes(docs: DataFrame, threshold: float) -> DataFrame:
+    """The columns of ``near_duplicates``, text_id (a hash of the text) and class_key.
 
-    Two documents are linked if their shingle sets have a Jaccard similarity of
-    at least ``threshold``. A class holds all documents that links connect; its
-    id is its smallest doc_id. n_links counts linked documents, copies included.
+    class_key tells classes apart even where doc_ids repeat; it is null for texts without words.
     """
-    texts = docs.select("doc_id", "text")
-    sketches = stored(texts.mapInArrow(
-        _sketches, "doc_id bigint, set_id bigint, size bigint, sketch binary, bands array<bigint>"),
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    sketches = stored(texts.withColumn("text_id", F.xxhash64("text")).mapInArrow(
+        _sketches, "doc_id bigint, text_id bigint, set_id bigint, size bigint, sketch binary, bands array<bigint>"),
         "duplicate-sketches")
     sets = stored(sketches.where("size > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("size").alias("size"),
@@ -315,31 +312,48 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         members.select("set_id", "doc_id"), "set_id").join(
         links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id")
     first = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    linked = linked.join(first, "root").select("set_id", "links", "class_id")
+    linked = linked.join(first, "root").select("set_id", "links", "class_id", "root")
     by_set = sets.select("set_id", "doc_id", "copies").join(linked, "set_id", "left").select(
         "set_id", "copies", F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("root", "set_id").alias("class_key"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    return sketches.select("doc_id", "set_id", "size").join(by_set, "set_id", "left").select(
+    return sketches.select("doc_id", "text_id", "set_id", "size").join(by_set, "set_id", "left").select(
         "doc_id", F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.coalesce("copies", F.lit(1)) - 1).alias("n_copies"))
+        (F.coalesce("copies", F.lit(1)) - 1).alias("n_copies"), "text_id",
+        F.when(F.col("size") > 0, F.col("class_key")).alias("class_key"))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Class and number of links of every document: doc_id, class_id, n_links, n_copies.
+
+    Two documents are linked if their shingle sets have a Jaccard similarity of
+    at least ``threshold``. A class holds all documents that links connect; its
+    id is its smallest doc_id. n_links counts linked documents, copies included.
+    """
+    return _classes(docs, threshold).drop("text_id", "class_key")
 
 
 def keep_one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents without near-duplicates of smaller doc_id, with their own columns.
+    """One document of each class, that of smallest doc_id, with its own columns.
 
-    Rows with a null doc_id all stay; of rows that repeat a doc_id within a
-    class, one stays.
+    Documents are told apart by doc_id and text, so different texts under one doc_id are
+    judged on their own. Texts without words and rows with a null doc_id all stay.
     """
-    found = stored(near_duplicates(docs, threshold), "duplicate-classes")
-    rest = join_small(docs, found.where("doc_id <> class_id").select("doc_id").distinct(),
-                      "doc_id", "left_anti")
-    repeated = stored(found.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1")
-                      .select("doc_id"), "duplicate-repeats")
-    if repeated.isEmpty():
-        return rest
-    return join_small(rest, repeated, "doc_id", "left_anti").unionByName(
-        join_small(rest, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    found = stored(_classes(docs, threshold).where("n_links > 0 and class_key is not null and doc_id is not null")
+                   .select("class_key", F.struct("doc_id", "text_id").alias("own")), "duplicate-classes")
+    first = found.groupBy("class_key").agg(F.min("own").alias("first"))
+    members = found.groupBy("class_key", "own").agg(F.count(F.lit(1)).alias("rows")).join(first, "class_key")
+    members = stored(members.select(F.col("own").alias("kept key"), (F.col("own") == F.col("first")).alias("stays"),
+                                    "rows"), "duplicate-members")
+    keyed = docs.withColumn("kept key", F.struct(F.col("doc_id").cast("bigint").alias("doc_id"),
+                                                 F.xxhash64("text").alias("text_id")))
+    rest = join_small(keyed, members.where("not stays").select("kept key"), "kept key", "left_anti")
+    repeated = members.where("stays and rows > 1").select("kept key")
+    if not repeated.isEmpty():
+        rest = join_small(rest, repeated, "kept key", "left_anti").unionByName(
+            join_small(rest, repeated, "kept key", "left_semi").dropDuplicates(["kept key"]))
+    return rest.drop("kept key")
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,6 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
                 rows = []
         if rows:
             yield batch_of(rows)
+        encoder.clear()  # workers outlive their tasks; the memory for words should not
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 

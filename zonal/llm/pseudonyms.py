@@ -17,14 +17,14 @@ texts without a match pass unchanged; a null text stays null.
 from __future__ import annotations
 
 from collections.abc import Callable
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonal.llm.tables import read_table
 
-# For trials; real runs pass a secret of their own.
-DEFAULT_KEY = "zonal"
+SHORTEST_KEY = 16
 ROUNDS = 8
 WALK = 64
 # What each kind of value looks like. Digits next to a match would make it part of something else.
@@ -244,7 +244,7 @@ def _email(value: Column, key: str) -> Column:
                     F.substring(value, size + 1, end))
 
 
-def pseudonym(value: Column, key: str = DEFAULT_KEY) -> Column:
+def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one matched value, or the value itself where it is not valid."""
     return (F.when(value.contains("@"), _email(value, key))
             .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
@@ -254,7 +254,7 @@ def pseudonym(value: Column, key: str = DEFAULT_KEY) -> Column:
             .otherwise(_card(value, key)))
 
 
-def pseudonymised(text: Column, key: str = DEFAULT_KEY) -> Column:
+def pseudonymised(text: Column, key: str) -> Column:
     """The text with every personal value replaced by its pseudonym."""
     between = F.split(text, PERSONAL, -1)
     new = F.transform(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), lambda v: pseudonym(v, key))
@@ -263,9 +263,15 @@ def pseudonymised(text: Column, key: str = DEFAULT_KEY) -> Column:
     return F.when(text.rlike("[0-9@]") & text.rlike(PERSONAL), joined).otherwise(text)
 
 
-def pseudonymise_documents(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
-    """The documents with pseudonyms in their texts; all other columns stay as they are."""
-    return docs.withColumn("text", pseudonymised(F.col("text"), key))
+def pseudonymise_documents(docs: DataFrame, key: str | None = None) -> DataFrame:
+    """The documents with pseudonyms in their texts; all other columns stay as they are.
+
+    Whoever has the key can undo the pseudonyms. Without one, a random key is used and
+    forgotten, so values stay linked within this result only.
+    """
+    if key is not None and len(key) < SHORTEST_KEY:
+        raise ValueError(f"the key of pseudonyms needs {SHORTEST_KEY} characters or more")
+    return docs.withColumn("text", pseudonymised(F.col("text"), key or token_hex(32)))
 
 
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:

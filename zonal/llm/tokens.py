@@ -12,7 +12,7 @@ import tiktoken
 
 END_OF_TEXT = "<|endoftext|>"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_REMEMBERED = 200_000
+MOST_REMEMBERED = 100_000
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -29,17 +29,25 @@ class ByteBpe(dict):
     """
 
     _blank_run = re.compile(r"\s \s")
+    # White space as the split pattern knows it; longer runs would exhaust the stack of its search.
+    _long_blank = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
     def __init__(self, rank_file: str):
         super().__init__()
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
-                                         special_tokens={}).encode_ordinary
+        self._encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._end = np.array([len(ranks)], "<u4").tobytes()
 
     def _packed(self, text: str) -> bytes:
-        return np.array(self._encode(text), "<u4").tobytes()
+        ids, at = [], 0
+        for run in self._long_blank.finditer(text):
+            # The last space goes with what follows it; the others are one piece.
+            end = run.end() - (run.end() < len(text))
+            ids += self._encoding.encode_ordinary(text[at:run.start()])
+            ids += self._encoding._encode_single_piece(text[run.start():end])
+            at = end
+        return np.array(ids + self._encoding.encode_ordinary(text[at:]), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         packed = self._packed(" " + word)

@@ -51,7 +51,7 @@ class Postings:
 
     def search(self, query: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of all items that score ``least`` or more."""
-        terms = [t for t in np.flatnonzero(query) if t < len(self.lists)]
+        terms = [t for t in np.flatnonzero(query) if t < len(self.lists) and len(self.lists[t][0])]
         most = np.array([max(0, query[t] * self.range[t][0], query[t] * self.range[t][1]) for t in terms])
         order = np.argsort(most, kind="stable")
         # The weakest terms whose bounds add up to less than the score to beat.
