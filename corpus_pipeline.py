@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonal.llm.batches import small_batches
 from zonal.llm.near_duplicates import keep_one_of_each_class
 from zonal.llm.packing import pack_documents
 from zonal.llm.pseudonyms import pseudonymise_documents
@@ -18,11 +19,13 @@ from zonal.session import stored
 
 def reject_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rule or are outliers of their language and source."""
+    small_batches(spark)
     return keep_good_documents(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
+    small_batches(spark)
     return keep_one_of_each_class(docs)
 
 
@@ -36,6 +39,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents into training sequences."""
+    small_batches(spark)
     return pack_documents(docs)
 
 

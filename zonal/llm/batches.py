@@ -6,6 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python in batches of ``rows`` from now on, unless the session has a limit of its own.
+
+    Executors and their workers hold several copies of a batch, so the usual 10,000
+    texts of some kilobytes each would take hundreds of megabytes.
+    """
+    if spark.conf.get(BATCH_ROWS, None) is None:
+        spark.conf.set(BATCH_ROWS, rows)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch],
