@@ -4,10 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from numpy.polynomial.hermite_e import herme2poly
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonal.functions.numeric import safe_ratio
+from zonal.functions.sizing import join_small
+from zonal.session import stored
+
+# Cells for each bandwidth of a density curve, and powers summed up in each cell.
+CELLS, TERMS = 4, 12
 
 # Variables of the zone summary whose pairwise correlations are reported.
 CORRELATION_COLUMNS = ("avg_category", "dominant_category", "dom_avg_category",
@@ -70,16 +76,42 @@ def _values(outcomes: DataFrame) -> DataFrame:
         "outcome", F.col("Crude_Rate").alias("v"))
 
 
+def exact_quantiles(values: DataFrame, shares: list[float]) -> DataFrame:
+    """Quantiles of ``v`` per outcome with linear interpolation: outcome, n, vmin, vmax, q.
+
+    Counts of distinct values are sorted over all tasks by range, so no task holds the
+    values of a whole outcome. Each task sums its counts, and sums of whole tasks, a few
+    rows, tell where its first value stands.
+    """
+    parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = values.groupBy("outcome", "v").agg(F.count(F.lit(1)).alias("k"))
+    ranged = stored(counted.repartitionByRange(parts, "outcome", "v").withColumn("part", F.spark_partition_id()),
+                    "counted-values")
+    outcome = Window.partitionBy("outcome")
+    spans = ranged.groupBy("outcome", "part").agg(F.sum("k").alias("own")).select(
+        "outcome", "part", F.sum("own").over(outcome).alias("n"),
+        (F.sum("own").over(outcome.orderBy("part")) - F.col("own")).alias("before"))
+    upto = F.sum("k").over(Window.partitionBy("outcome", "part").orderBy("v"))
+    placed = join_small(ranged.withColumn("upto", upto), spans, ["outcome", "part"]).select(
+        "outcome", "v", "n", (F.col("before") + F.col("upto") - F.col("k")).alias("first"),
+        (F.col("before") + F.col("upto") - 1).alias("last"))
+    found = []
+    for share in shares:
+        at = (F.col("n") - 1) * F.lit(share)
+        low, high = (F.max(F.when(F.col("last") >= rank, F.when(F.col("first") <= rank, F.col("v"))))
+                     for rank in (F.floor(at), F.ceil(at)))
+        part = F.max(at - F.floor(at))
+        found.append((1 - part) * low + part * high)
+    return placed.groupBy("outcome").agg(F.max("n").alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
+                                         F.array(*found).alias("q"))
+
+
 def histogram_bins(outcomes: DataFrame) -> DataFrame:
     """Per outcome: n, min, max, bin count k and bin width by the automatic rule.
 
-    Width = min(Sturges, max(Freedman-Diaconis, square-root / 2)); quartiles
-    are exact with linear interpolation. They are taken from counts of distinct
-    rates, which stay few however many rows there are: rates have one decimal.
+    Width = min(Sturges, max(Freedman-Diaconis, square-root / 2)), with exact quartiles.
     """
-    stats = _values(outcomes).groupBy("outcome").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    stats = exact_quantiles(_values(outcomes), [0.25, 0.75])
     n = F.col("n").cast("double")
     r = F.col("vmax") - F.col("vmin")
     sturges = r / (F.log2(n) + 1)
@@ -118,28 +150,37 @@ def rate_histogram(outcomes: DataFrame) -> DataFrame:
 def rate_density(outcomes: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density (Scott bandwidth) at evenly spaced points, and scaled to counts.
 
-    Each value is spread over the fixed grid and summed per grid point, so the
-    work is linear in the values and no pair of values is formed.
+    Values are summed up in cells a quarter of the bandwidth wide, as powers of their distance
+    from the cell's centre. The curve of a whole cell follows from these sums by the Hermite
+    expansion of the bell curve. With ``TERMS`` powers it differs from the sum over all values
+    by less than 1e-12 of a single value's peak for each of them. Only cells, not values, meet
+    the points of the curve.
     """
-    vals = _values(outcomes)
-    stats = vals.groupBy("outcome").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"),
-        F.count_distinct("v").alias("distinct"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
-    stats = stats.where(F.col("distinct") >= 2).withColumn(
-        "s", F.col("sd") * F.pow(F.col("n").cast("double"), -0.2))
-    widths = histogram_bins(outcomes).select("outcome", "width")
-    grid = stats.join(widths, ["outcome"], "inner")
-    spread = vals.join(grid.select("outcome", "s", "vmin", "vmax"), ["outcome"], "inner")
-    spread = spread.select("outcome", "v", "s", "vmin", "vmax",
-                           F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("j"))
-    x = F.col("vmin") + F.col("j") * (F.col("vmax") - F.col("vmin")) / F.lit(float(points - 1))
-    z = (x - F.col("v")) / F.col("s")
-    summed = spread.groupBy("outcome", "j").agg(F.sum(F.exp(-z * z / 2)).alias("k_sum"))
-    out = summed.join(grid, ["outcome"], "inner")
-    x_out = F.col("vmin") + F.col("j") * (F.col("vmax") - F.col("vmin")) / F.lit(float(points - 1))
-    density = F.col("k_sum") / (F.col("n") * F.col("s") * F.lit(math.sqrt(2 * math.pi)))
-    return out.select("outcome", F.col("j").cast("int"), x_out.alias("x"), density.alias("density"),
-                      (density * F.col("n") * F.col("width")).alias("scaled"))
+    values = _values(outcomes)
+    stats = values.groupBy("outcome").agg(F.stddev_samp("v").alias("sd"))
+    grid = stored(histogram_bins(outcomes).join(stats, "outcome").where("vmax > vmin").select(
+        "outcome", "n", "vmin", "vmax", "width", (F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)).alias("s")),
+        "density-grid")
+    v, s, vmin = F.col("v"), F.col("s"), F.col("vmin")
+    celled = values.join(grid.select("outcome", "s", "vmin"), "outcome").withColumn(
+        "cell", F.floor((v - vmin) / s * CELLS)).withColumn("u", (v - vmin) / s - (F.col("cell") + 0.5) / CELLS)
+    sums = celled.groupBy("outcome", "cell").agg(*(
+        F.sum(F.pow("u", F.lit(k)) / math.factorial(k)).alias(f"m{k}") for k in range(TERMS)))
+
+    x = vmin + F.col("j") * (F.col("vmax") - vmin) / F.lit(float(points - 1))
+    curve = sums.join(grid, "outcome").withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    curve = curve.withColumn("t", (x - vmin) / s - (F.col("cell") + 0.5) / CELLS)
+    # Hermite polynomials by their coefficients: [0, 0, 1] stands for t * t - 1, and so on.
+    powers = [herme2poly([0] * k + [1]) for k in range(TERMS)]
+    bell = F.lit(0.0)
+    for j in reversed(range(TERMS)):
+        bell = bell * F.col("t") + sum(
+            (F.col(f"m{k}") * float(powers[k][j]) for k in range(j, TERMS, 2)), F.lit(0.0))
+    summed = curve.groupBy("outcome", "j").agg(F.sum(bell * F.exp(-F.col("t") * F.col("t") / 2)).alias("k_sum"))
+    density = F.greatest(F.col("k_sum"), F.lit(0.0)) / (F.col("n") * s * F.lit(math.sqrt(2 * math.pi)))
+    return summed.join(grid, "outcome").select(
+        "outcome", F.col("j").cast("int"), x.alias("x"), density.alias("density"),
+        (density * F.col("n") * F.col("width")).alias("scaled"))
 
 
 def rate_quartiles_approx(outcomes: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -188,9 +188,13 @@ def table_page(summary: DataFrame, page: int = 1, name_filter: str = "",
 
 def match_rate(assigned: DataFrame) -> DataFrame:
     """Matched and unmatched rows of the zone assignment with percentages."""
-    agg = assigned.agg(F.count(F.lit(1)).alias("total"),
-                       F.count("county_code").alias("matched"))
-    return agg.select(
+    return match_percentages(assigned.agg(F.count(F.lit(1)).alias("total"),
+                                          F.count("county_code").alias("matched")))
+
+
+def match_percentages(counts: DataFrame) -> DataFrame:
+    """Add the unmatched rows and percentages to counts of total and matched rows."""
+    return counts.select(
         "total", "matched", (F.col("total") - F.col("matched")).alias("unmatched"),
         (safe_ratio(F.col("matched"), F.col("total")) * 100).alias("matched_pct"),
         (safe_ratio(F.col("total") - F.col("matched"), F.col("total")) * 100).alias("unmatched_pct"))

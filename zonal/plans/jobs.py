@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonal.functions.metrics import write_counted
 from zonal.operators import ingest, raster, spatial, summary
 from zonal.plans import database as study_tables
 from zonal.sources import read_exports, read_raster_files, read_raster_pixels, read_zones
@@ -37,11 +38,16 @@ def extract_points(spark: SparkSession, data_dir: str, output: str,
     files, pixels = read_raster_files(spark, data_dir), read_raster_pixels(spark, data_dir)
     raster.require_layers(files)
     raster.require_clean_inputs(raster.raster_checks(files, pixels))
-    _write(raster.raster_to_points(files, pixels, ordered=True), output, fmt)
-    points = _read(spark, output, fmt)
+    layer, category = F.col("well_type"), F.col("category")
+    counts = write_counted(
+        raster.raster_to_points(files, pixels, ordered=True),
+        {name: layer == name for name in raster.LAYERS} | {str(k): category == k for k in raster.CLASSES},
+        lambda df: _write(df, output, fmt))
     return {
-        "per_layer": points.groupBy("well_type").agg(F.count(F.lit(1)).alias("points")),
-        "per_class": raster.category_value_counts(points),
+        "per_layer": spark.createDataFrame([(name, counts[name]) for name in raster.LAYERS],
+                                           "well_type string, points bigint"),
+        "per_class": spark.createDataFrame([(k, counts[str(k)]) for k in raster.CLASSES if counts[str(k)]],
+                                           "category int, cells bigint"),
         "orphans": raster.orphan_pixels(files, pixels),
     }
 
@@ -52,14 +58,16 @@ def assign_points(spark: SparkSession, data_dir: str, points_path: str, output:
     points = _read(spark, points_path, fmt)
     assigned = spatial.assign_zones(points, read_zones(spark, data_dir), cell_size)
     labelled_cols = ["longitude", "latitude", "well_type", "county_code", "county_name", "category"]
-    _write(assigned.select(*labelled_cols), output, fmt)
+    counts = write_counted(assigned.select(*labelled_cols), {"matched": F.col("county_code").isNotNull()},
+                           lambda df: _write(df, output, fmt))
     labelled = _read(spark, output, fmt)
     if fmt == "csv":
         # Codes are text with leading zeros; CSV inference would read them as numbers.
         labelled = spark.read.option("header", True).schema(
             "longitude double, latitude double, well_type string, county_code string, "
             "county_name string, category int").csv(output)
-    return {"match_rate": summary.match_rate(labelled), "top_names": summary.top_zone_names(labelled)}
+    matched = spark.createDataFrame([(counts["rows"], counts["matched"])], "total bigint, matched bigint")
+    return {"match_rate": summary.match_percentages(matched), "top_names": summary.top_zone_names(labelled)}
 
 
 def summarise_zones(spark: SparkSession, labelled_path: str, output: str,
