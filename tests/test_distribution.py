@@ -40,6 +40,28 @@ def test_density_matches_direct_sum(outcomes):
     assert dens[("c", 10)]["scaled"] == pytest.approx(expect[10] * len(v) * width, rel=1e-9)
 
 
+def test_exact_quantiles_match_numpy_over_many_tasks(spark):
+    rng = np.random.default_rng(3)
+    values = {"x": rng.normal(size=4001), "y": np.r_[rng.integers(0, 9, 3000), np.full(6000, 4)], "z": np.array([2.5])}
+    rows = spark.createDataFrame([(k, float(v)) for k, own in values.items() for v in own], "outcome string, v double")
+    shares = [0.0, 0.25, 0.5, 0.75, 0.999, 1.0]
+    found = {r["outcome"]: r for r in distribution.exact_quantiles(rows, shares).collect()}
+    for name, own in values.items():
+        assert found[name]["q"] == pytest.approx(np.quantile(own, shares), rel=1e-12)
+        assert (found[name]["n"], found[name]["vmin"], found[name]["vmax"]) == (len(own), own.min(), own.max())
+
+
+def test_density_with_far_values_and_many_cells(spark):
+    rng = np.random.default_rng(4)
+    v = np.r_[rng.normal(50, 9, 2000), [400.0, 401.5]]
+    rows = spark.createDataFrame([("x", float(x)) for x in v], "outcome string, Crude_Rate double")
+    found = [r["density"] for r in distribution.rate_density(rows).orderBy("j").collect()]
+    s, xs = v.std(ddof=1) * len(v) ** (-0.2), np.linspace(v.min(), v.max(), 200)
+    direct = np.exp(-((xs[:, None] - v) / s) ** 2 / 2).sum(1) / (len(v) * s * np.sqrt(2 * np.pi))
+    assert np.abs(np.array(found) - direct).max() < 1e-12
+    assert np.array(found)[direct > 1e-30] == pytest.approx(direct[direct > 1e-30], rel=1e-6)
+
+
 def test_quartiles_are_data_values(outcomes):
     for r in distribution.rate_quartiles_approx(outcomes).collect():
         vals = sorted(RATES[r["outcome"]])

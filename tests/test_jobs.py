@@ -1,5 +1,7 @@
 """End-to-end jobs over the small and the odd tables: streams equal batches, invariants hold."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,32 @@ def test_incremental_equals_rebuild(spark, sf001, odd):
     assert same_rows(incremental.ingest_incremental(spark, odd), exports.ingest_folder(spark, odd))
 
 
+def test_merge_from_a_time_before_all_files(spark, sf001):
+    early = incremental.zonal_summary_merge(spark, sf001, dt.datetime(1990, 1, 1))
+    assert same_rows(early, cells.zonal_summary(spark, sf001).select(*incremental.SUMMARY_KEY_COUNTS))
+
+
+def test_files_that_are_never_loaded_add_no_batch(spark, odd, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+    first = incremental.ingest_incremental(spark, odd, state_dir=state)
+
+    def fail(*_):
+        raise AssertionError("nothing is new")
+    monkeypatch.setattr(incremental, "append_batch", fail)
+    assert same_rows(first, incremental.ingest_incremental(spark, odd, state_dir=state))
+
+
+def test_study_lists_tables_without_rows(spark, sf001, tmp_path):
+    for name in ("raster_files", "raster_pixels", "zones"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    empty = spark.createDataFrame([("exports/nothing_yet.csv", dt.datetime(2024, 1, 1),
+                                    b"County,County Code,Deaths,Population,Crude Rate\n")],
+                                  "path string, modified timestamp, content binary")
+    spark.read.parquet(f"{sf001}/exports.parquet").union(empty).write.parquet(str(tmp_path / "exports.parquet"))
+    found = {r["outcome"]: r["n"] for r in study.outcome_study(spark, str(tmp_path)).collect()}
+    assert found["nothing_yet"] == 0 and len(found) > 1
+
+
 def test_study_runs(spark, sf001):
     fit = study.outcome_study(spark, sf001).collect()
     assert fit and all(r["n"] >= 1 for r in fit)

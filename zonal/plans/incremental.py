@@ -19,7 +19,7 @@ from zonal.operators import ingest, raster, spatial, summary
 from zonal.session import scratch_path
 from zonal.sources import read_exports, read_raster_files, read_raster_pixels, read_zones
 from zonal.sources.batch_log import append_batch, has_batches, read_batches
-from zonal.sources.exports import FOLDER_PREFIX
+from zonal.sources.exports import FOLDER_PREFIX, selected_files
 
 SUMMARY_KEY_COUNTS = ["county_code", "county_name", "total_grid_cells", "domestic_cells", "public_cells",
                       "cells_cat_1", "cells_cat_2", "cells_cat_3", "cells_cat_4", "dominant_category"]
@@ -51,6 +51,8 @@ def count_new_files(files: DataFrame, pixels: DataFrame, zones: DataFrame, state
         files = files.join(read_batches(spark, state_dir, "files", "files"), "path", "left_anti")
     if not files.isEmpty():
         append_batch(state_dir, {"counts": zone_counts(files, pixels, zones), "files": files.select("path")})
+    elif not has_batches(spark, state_dir, "files"):
+        return spark.createDataFrame([], "county_code string, well_type string, category int, cells bigint")
     return (read_batches(spark, state_dir, "counts", "files").groupBy("county_code", "well_type", "category")
             .agg(F.sum("cells").cast("bigint").alias("cells")))
 
@@ -77,7 +79,8 @@ def load_new_versions(exports: DataFrame, state_dir: str) -> DataFrame:
     types, and its rows, so that each table is there without its file.
     """
     spark = exports.sparkSession
-    newest = exports.groupBy("path").agg(F.max("modified").alias("modified"))
+    # Files that the loader never takes would otherwise count as new each time.
+    newest = selected_files(exports).select(F.concat(F.lit(FOLDER_PREFIX), "file_name").alias("path"), "modified")
     if has_batches(spark, state_dir, "files"):
         seen = read_batches(spark, state_dir, "files", "files").groupBy(
             F.concat(F.lit(FOLDER_PREFIX), "file_name").alias("path")).agg(F.max("modified").alias("seen"))

@@ -7,6 +7,7 @@ shared by every outcome; one grouped fit serves all outcomes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonal.operators import distribution, ingest, outcomes, regression, spatial
 from zonal.plans import cells
@@ -80,9 +81,12 @@ def slope_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per outcome table, also for those without a usable row."""
-    rows = stored(outcome_rows(spark, data_dir), "outcome-rows")
+    folder = ingest.ExportFolder(read_exports(spark, data_dir))
+    rows = stored(ingest.outcome_rows(folder), "outcome-rows")
     study = regression.outcome_study(_inputs(spark, data_dir, rows))
-    return rows.select("outcome").distinct().join(study, ["outcome"], "left").fillna(0, ["n"])
+    # A table may have been loaded without any row.
+    tables = ingest.outcome_files(folder).select(F.col("table_name").alias("outcome")).distinct()
+    return tables.join(study, ["outcome"], "left").fillna(0, ["n"])
 
 
 def outcome_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
