@@ -104,6 +104,26 @@ def test_cell_size_does_not_change_result(spark, sf001):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_tiny_and_huge_zones(spark):
+    """A few tiny zones within a huge one: same matches as by brute force, and small cells only around them."""
+    corner = [(40.0 + k % 5 * 0.02, 40.0 + k // 5 * 0.02) for k in range(25)]
+    angle = np.linspace(0, 2 * np.pi, 400, endpoint=False)
+    huge = ring(*zip(50 + 49 * np.cos(angle), 50 + 49 * np.sin(angle)))
+    rows = [("00000", "Huge", "00", [huge], None)]
+    rows += [(f"{k + 1:05d}", f"Tiny {k}", "00", [square(x, y, x + 0.02, y + 0.02)], None) for k, (x, y) in enumerate(corner)]
+    zones = spark.createDataFrame(rows, ZONE_SCHEMA)
+    rng = np.random.default_rng(8)
+    points = np.r_[rng.uniform(0, 100, (3000, 2)), rng.uniform(39.98, 40.12, (3000, 2)), corner]
+    table = spark.createDataFrame([(k, float(x), float(y)) for k, (x, y) in enumerate(points)],
+                                  "k int, longitude double, latitude double")
+    expected = brute_force_pairs(points, [(r[0], [[p.asDict() for p in part] for part in r[3]]) for r in rows])
+    for size in (None, 10.0):
+        found = spatial.spatial_join(table, zones, size).select("k", "GEOID").collect()
+        assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+    # A grid that suits the tiny zones would have a cell for each 0.002 by 0.002 degrees of the huge one.
+    assert spatial.index_entries(spatial.build_zone_index(zones, 2.0)) < 200_000
+
+
 def test_join_plan_has_no_nested_loop(spark, zones):
     pts = spark.createDataFrame([(1.0, 1.0)], "longitude double, latitude double")
     index, small, g = spatial.prepare_index(zones, 1.0)

@@ -1,16 +1,22 @@
 """Zone polygons and the point-in-polygon join.
 
-The join is a broadcast equi-join on a grid cell key followed by an exact
-test, never a nested loop:
+The join is a broadcast equi-join on a cell key followed by an exact test,
+never a nested loop:
 
-* the zone layer is cut into square cells of ``cell_size`` degrees;
+* the map is cut into square tiles of ``cell_size`` degrees, and a tile that
+  zone borders cross is quartered again and again, into cells that suit the
+  usual size of the zones there;
 * a cell that no edge of a zone touches is wholly inside or wholly outside
   that zone, decided once from its centre; inside cells match every point
   in them without any per-point test;
-* a cell that an edge touches keeps the zone's edges of that cell's row band
+* a cell that an edge touches keeps the zone's edges of that cell's row
   that reach east of the cell's west side; points there get the exact
   ray-crossing and on-edge test against that short list.
 
+So cells are small only along borders, and only as small as the zones there:
+a layer that mixes tiny with huge zones needs no fine grid all over the huge ones.
+A point finds its tile first, which tells how often it was quartered, and then its cell.
+
 The index grows with the zone layer, not with the points, and its size is
 checked before it is broadcast; above the bound both sides are shuffled on
 the cell key instead.
@@ -23,10 +29,15 @@ from pyspark.sql import functions as F
 
 from zonal.functions.crs import is_geographic, to_lonlat
 from zonal.functions.geometry import strictly_inside_sql
+from zonal.session import shared_dir, stored
 
 DEFAULT_CELL_SIZE = None
-# With no cell size given, cells are a tenth of the median zone extent.
+# A zone of usual size is about this many cells wide.
 CELLS_PER_ZONE = 10
+# With no cell size given, tiles are this many such cells wide for a zone of typical extent.
+TILE_CELLS = 4
+# Tiles are quartered at most this often, so that a sliver of a zone does not fill the index.
+MOST_HALVINGS = 7
 # Cells a zone's boundary touches are found with this much slack, so rounding
 # in the clipped edge ends can only add boundary cells, never miss one.
 _PAD = 1e-9
@@ -106,64 +117,109 @@ def choose_cell_size(zones: DataFrame, cells_per_zone: int = CELLS_PER_ZONE) ->
     return float(f"{raw:.2g}")
 
 
-def build_zone_index(zones: DataFrame, cell_size: float) -> DataFrame:
-    """Grid index of the zone layer: one row per cell (r, c) with its candidate zones.
+def choose_tile_size(zones: DataFrame) -> float:
+    """A tile size that gives each zone a few tiles on average, whatever mix of sizes the layer has.
 
-    Columns: r int, c int, cands array<struct<GEOID, NAME, interior, edges>>,
-    where ``edges`` is empty for interior cells.
+    The root of the mean squared extent counts a huge zone by its area, so its inside
+    is not cut into more tiles than the whole layer has zones.
     """
-    g = float(cell_size)
-    edges = zone_edges(zones_lonlat(zones))
-    edges = edges.withColumns({
-        "xmin": F.least("x1", "x2"), "xmax": F.greatest("x1", "x2"),
-        "ymin": F.least("y1", "y2"), "ymax": F.greatest("y1", "y2"),
-    })
-    # Edges per row band they reach.
-    banded = edges.withColumn(
-        "r", F.explode(F.sequence(_cell(F.col("ymin") - _PAD, g), _cell(F.col("ymax") + _PAD, g))))
-    edge_struct = F.struct("x1", "y1", "x2", "y2", "xmax")
-    band_edges = banded.groupBy("GEOID", "r").agg(F.collect_list(edge_struct).alias("band"))
-
-    # Cells each edge touches within each band: clip the edge to the band's y-range.
-    yb = F.col("r") * F.lit(g)
-    yt = (F.col("r") + 1) * F.lit(g)
-    ylo = F.greatest(F.col("ymin"), yb)
-    yhi = F.least(F.col("ymax"), yt)
+    extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
+    typical = zone_geometry_profile(zones_lonlat(zones)).agg(F.sqrt(F.avg(extent * extent))).first()[0]
+    return float(f"{typical * TILE_CELLS / CELLS_PER_ZONE:.2g}") if typical else 1.0
+
+
+def _steps(v: Column, tile: float, d: Column) -> Column:
+    """The row or column, ``d`` times halved, in which a coordinate lies."""
+    # Halving is exact in binary, so the cells of a tile never reach over its border.
+    return F.floor(v / F.lit(tile) * F.pow(F.lit(2.0), d)).cast("int")
+
+
+def _banded(edges: DataFrame, tile: float) -> DataFrame:
+    """Edges once per row r that they reach, with rows of the edge's depth d."""
+    return edges.withColumn("r", F.explode(F.sequence(
+        _steps(F.least("y1", "y2") - _PAD, tile, F.col("d")), _steps(F.greatest("y1", "y2") + _PAD, tile, F.col("d")))))
+
+
+def _touched(banded: DataFrame, tile: float) -> DataFrame:
+    """(GEOID, d, r, c) of the cells that edges touch: each edge is clipped to the row, then followed."""
+    g = F.lit(tile) / F.pow(F.lit(2.0), "d")
     dy = F.col("y2") - F.col("y1")
-    x_at = lambda yv: F.col("x1") + (yv - F.col("y1")) * (F.col("x2") - F.col("x1")) / dy
-    xa = F.when(dy == 0, F.col("xmin")).otherwise(x_at(ylo))
-    xb = F.when(dy == 0, F.col("xmax")).otherwise(x_at(yhi))
-    touched = banded.select(
-        "GEOID", "r",
-        F.explode(F.sequence(_cell(F.least(xa, xb) - _PAD, g),
-                             _cell(F.greatest(xa, xb) + _PAD, g))).alias("c"))
-    boundary = touched.distinct().withColumn("is_boundary", F.lit(True))
-
-    # Cells inside a zone lie between boundary cells of their row.
-    spans = boundary.groupBy("GEOID", "r").agg(F.min("c").alias("c0"), F.max("c").alias("c1"))
-    cells = (spans.join(edges.select("GEOID", "NAME").distinct(), "GEOID")
-             .select("GEOID", "NAME", "r", F.explode(F.sequence("c0", "c1")).alias("c")))
-    cells = (cells.join(boundary, ["GEOID", "r", "c"], "left")
-             .join(band_edges, ["GEOID", "r"], "left"))
-
-    xc = (F.col("c") + 0.5) * F.lit(g)
-    yc = (F.col("r") + 0.5) * F.lit(g)
-    cells = cells.withColumns({"xc": xc, "yc": yc, "xw": F.col("c") * F.lit(g) - _PAD})
+
+    def x_at(y: Column) -> Column:
+        return F.col("x1") + (y - F.col("y1")) * (F.col("x2") - F.col("x1")) / dy
+    xa = F.when(dy == 0, F.least("x1", "x2")).otherwise(x_at(F.greatest(F.least("y1", "y2"), F.col("r") * g)))
+    xb = F.when(dy == 0, F.greatest("x1", "x2")).otherwise(
+        x_at(F.least(F.greatest("y1", "y2"), (F.col("r") + 1) * g)))
+    return banded.select("GEOID", "d", "r", F.explode(F.sequence(
+        _steps(F.least(xa, xb) - _PAD, tile, F.col("d")),
+        _steps(F.greatest(xa, xb) + _PAD, tile, F.col("d")))).alias("c")).distinct()
+
+
+def _quartered(tiles: DataFrame) -> DataFrame:
+    """The cells (d, r, c) of tiles (tr, tc) that are halved ``d`` times."""
+    inner = F.expr("sequence(0, shiftleft(1, d) - 1)")
+    return (tiles.withColumn("i", F.explode(inner)).withColumn("j", F.explode(inner))
+            .withColumns({"r": F.expr("shiftleft(tr, d) + i"), "c": F.expr("shiftleft(tc, d) + j")}).drop("i", "j"))
+
+
+def build_zone_index(zones: DataFrame, cell_size: float) -> DataFrame:
+    """Index of the zone layer: one row per cell (d, r, c) with its candidate zones.
+
+    Columns: d int (how often the cell's tile was halved), r int, c int,
+    cands array<struct<GEOID, NAME, interior, edges>>, where ``edges`` is empty
+    for interior cells.
+    """
+    tile = float(cell_size)
+    edges = zone_edges(zones_lonlat(zones)).withColumn("d", F.lit(0))
+    extents = edges.groupBy("GEOID").agg(F.greatest(
+        F.max(F.greatest("x1", "x2")) - F.min(F.least("x1", "x2")),
+        F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2"))).alias("extent"))
+
+    # Tiles that borders cross, halved until a usual zone there is wide enough in cells.
+    crossed = _touched(_banded(edges, tile), tile).select("GEOID", F.col("r").alias("tr"), F.col("c").alias("tc"))
+    halvings = F.round(F.log2(F.lit(tile * CELLS_PER_ZONE) / F.greatest(
+        F.percentile_approx("extent", 0.5), F.lit(tile / 1e6)))).cast("int")
+    depths = crossed.join(extents, "GEOID").groupBy("tr", "tc").agg(
+        F.greatest(F.lit(0), F.least(F.lit(MOST_HALVINGS), halvings)).alias("d"))
+    crossed = stored(crossed.join(depths, ["tr", "tc"]), "crossed-tiles")
+
+    # Tiles between the crossed ones of a row may lie inside the zone as a whole.
+    spans = crossed.groupBy("GEOID", "tr").agg(F.min("tc").alias("c0"), F.max("tc").alias("c1"))
+    between = spans.select("GEOID", "tr", F.explode(F.sequence("c0", "c1")).alias("tc")).join(
+        crossed, ["GEOID", "tr", "tc"], "left_anti")
+    cells = _quartered(crossed).drop("tr", "tc").withColumn("whole", F.lit(False)).unionByName(between.select(
+        "GEOID", F.lit(0).alias("d"), F.col("tr").alias("r"), F.col("tc").alias("c"), F.lit(True).alias("whole")))
+
+    # Edges by row, in the depths that the zone's cells have.
+    used = cells.select("GEOID", "d", "r").distinct()
+    banded = _banded(edges.drop("d").join(used.select("GEOID", "d").distinct(), "GEOID"), tile).join(
+        used, ["GEOID", "d", "r"], "left_semi")
+    bands = banded.groupBy("GEOID", "d", "r").agg(F.collect_list(F.struct(
+        "x1", "y1", "x2", "y2", F.greatest("x1", "x2").alias("xmax"))).alias("band"))
+    boundary = _touched(banded, tile).withColumn("is_boundary", F.lit(True))
+    g = F.lit(tile) / F.pow(F.lit(2.0), "d")
+    cells = (cells.join(boundary, ["GEOID", "d", "r", "c"], "left").join(bands, ["GEOID", "d", "r"], "left")
+             .withColumns({"xc": (F.col("c") + 0.5) * g, "yc": (F.col("r") + 0.5) * g, "xw": F.col("c") * g - _PAD}))
+
     centre_inside = F.expr(
         "aggregate(coalesce(band, array()), 0, (acc, e) -> acc + "
         "IF((e.y1 > yc) <> (e.y2 > yc) AND "
         "xc < e.x1 + (yc - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1), 1, 0)) % 2 = 1")
     is_boundary = F.coalesce(F.col("is_boundary"), F.lit(False))
-    kept = cells.where(is_boundary | centre_inside)
     local_edges = F.expr("transform(filter(band, e -> e.xmax >= xw), "
                          "e -> named_struct('x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2))")
-    empty_edges = F.expr("array_remove(array(named_struct("
-                         "'x1', 0d, 'y1', 0d, 'x2', 0d, 'y2', 0d)), named_struct("
-                         "'x1', 0d, 'y1', 0d, 'x2', 0d, 'y2', 0d))")
-    cand = F.struct(
-        F.col("GEOID"), F.col("NAME"), (~is_boundary).alias("interior"),
-        F.when(is_boundary, local_edges).otherwise(empty_edges).alias("edges"))
-    return kept.groupBy("r", "c").agg(F.collect_list(cand).alias("cands"))
+    kept = cells.where(is_boundary | centre_inside).select(
+        "GEOID", "d", "r", "c", "whole", (~is_boundary).alias("interior"),
+        F.when(is_boundary, local_edges).otherwise(F.expr("slice(transform(band, e -> named_struct("
+               "'x1', e.x1, 'y1', e.y1, 'x2', e.x2, 'y2', e.y2)), 1, 0)")).alias("edges"))
+
+    # Where other zones' borders cross a tile that lies inside this one, it shares their cells.
+    whole = kept.where("whole").select("GEOID", F.col("r").alias("tr"), F.col("c").alias("tc"), "interior", "edges").join(
+        depths, ["tr", "tc"], "left").fillna(0, ["d"])
+    named = kept.where("NOT whole").drop("whole").unionByName(_quartered(whole).drop("tr", "tc")).join(
+        edges.select("GEOID", "NAME").distinct(), "GEOID")
+    return named.groupBy("d", "r", "c").agg(
+        F.collect_list(F.struct("GEOID", "NAME", "interior", "edges")).alias("cands"))
 
 
 def index_entries(index: DataFrame) -> int:
@@ -178,18 +234,23 @@ def point_zone_matches(points: DataFrame, index: DataFrame, x: str = "longitude"
                        broadcast: bool = True) -> DataFrame:
     """Add ``matches`` = array of (GEOID, NAME) of every zone strictly containing the point.
 
-    One equi-join on the cell key; no row of ``points`` is dropped or repeated.
+    Two equi-joins, on the tile and on the cell; no row of ``points`` is dropped or repeated.
     """
-    g = float(cell_size)
-    keyed = points.withColumns({"_r": _cell(F.col(y), g), "_c": _cell(F.col(x), g)})
-    idx = index.withColumnsRenamed({"r": "_r", "c": "_c"})
-    idx = F.broadcast(idx) if broadcast else idx
-    joined = keyed.join(idx, ["_r", "_c"], "left")
+    tile = float(cell_size)
+    tiles = index.groupBy(F.expr("shiftright(r, d)").alias("_tr"), F.expr("shiftright(c, d)").alias("_tc")).agg(
+        F.max("d").alias("_d"))
+    idx = index.withColumnsRenamed({"d": "_d", "r": "_r", "c": "_c"})
+    if broadcast:
+        tiles, idx = F.broadcast(tiles), F.broadcast(idx)
+    placed = points.withColumns({"_tr": _cell(F.col(y), tile), "_tc": _cell(F.col(x), tile)}).join(
+        tiles, ["_tr", "_tc"], "left").drop("_tr", "_tc")
+    joined = placed.withColumns({"_r": _steps(F.col(y), tile, F.col("_d")),
+                                 "_c": _steps(F.col(x), tile, F.col("_d"))}).join(idx, ["_d", "_r", "_c"], "left")
     test = strictly_inside_sql(f"`{x}`", f"`{y}`", "z.edges", tag="e")
     matches = F.expr(
         f"transform(filter(coalesce(cands, array()), z -> z.interior OR {test}), "
         "z -> named_struct('GEOID', z.GEOID, 'NAME', z.NAME))")
-    return joined.withColumn("matches", matches).drop("_r", "_c", "cands")
+    return joined.withColumn("matches", matches).drop("_d", "_r", "_c", "cands")
 
 
 # Checkpointed indexes of this process, by application, zone contents and requested cell size.
@@ -205,8 +266,6 @@ def prepare_index(zones: DataFrame, cell_size: float | None = DEFAULT_CELL_SIZE,
     a lost executor never forces the index to be rebuilt from the zones; jobs
     of one application over the same zones reuse it.
     """
-    from zonal.session import shared_dir
-
     spark = zones.sparkSession
     shared_dir(spark)
     # The contents decide: a zone layer may be replaced under the same path.
@@ -214,7 +273,7 @@ def prepare_index(zones: DataFrame, cell_size: float | None = DEFAULT_CELL_SIZE,
                          F.sum(F.xxhash64("rings", "GEOID", "NAME", "crs") % (1 << 40))).first()
     key = (spark.sparkContext.applicationId, tuple(contents), cell_size)
     if key not in _INDEX_CACHE:
-        g = cell_size or choose_cell_size(zones)
+        g = cell_size or choose_tile_size(zones)
         index = build_zone_index(zones, g).checkpoint(eager=True)
         _INDEX_CACHE[key] = (index, index_entries(index), g)
     index, entries, g = _INDEX_CACHE[key]
