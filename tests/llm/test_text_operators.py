@@ -7,6 +7,7 @@ import hashlib
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -196,6 +197,35 @@ def test_language_model_prefers_familiar_text(spark):
     assert found[3]["n_words"] == 0 and found[3]["per_word"] is None
 
 
+def test_likelihood_equals_sums_over_single_words(spark, docs):
+    model = language_model.train_model(docs)
+    w, edge = model.weights, [language_model.CODES] * language_model.EDGE
+    texts = [(r["doc_id"], (r["text"] or "").encode().split()) for r in docs.where("doc_id <> 12").collect()]
+    counts = Counter(word for r in docs.collect() for word in (r["text"] or "").encode().split())
+
+    def code(word):
+        return xxhash.xxh3_64_intdigest(word) % language_model.CODES
+
+    def log_share(values, k):
+        return values[k] - np.log(np.exp(values).sum())
+
+    totals = Counter()
+    for word, n in counts.items():
+        totals[code(word)] += n
+    want = []
+    for key, words in texts:
+        codes, total = [*edge, *map(code, words), *edge], 0.0
+        for k, word in enumerate(words, language_model.EDGE):
+            hidden = np.tanh(sum(w["vectors"][codes[k + p]] * w["places"][i] for i, p in enumerate(language_model.PLACES)))
+            high, low = divmod(codes[k], language_model.HALF)
+            total += log_share(hidden @ w["first"] + w["first_bias"], high)
+            total += log_share((hidden + w["known"][high]) @ w["second"] + w["second_bias"], low)
+            total += np.log(counts[word] / (totals[codes[k]] + 1))
+        want.append((key, len(words), pytest.approx(total, rel=1e-4, abs=1e-3)))
+    found = language_model.score_documents(docs.where("doc_id <> 12"), model).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["log_likelihood"]) for r in found) == sorted(want, key=lambda r: r[:2])
+
+
 def test_rare_word_does_not_score_as_a_frequent_one_with_its_code(spark, monkeypatch):
     def code(word):
         return xxhash.xxh3_64_intdigest(word.encode()) % language_model.CODES
