@@ -9,7 +9,7 @@ import pytest
 
 from zonal.functions import crs
 from zonal.operators import distribution, ingest, outcomes, raster, regression, spatial, summary
-from zonal.plans import incremental
+from zonal.plans import database, incremental
 from pyspark.sql import functions as F
 
 T0 = dt.datetime(2025, 1, 1)
@@ -153,3 +153,62 @@ def test_rates_by_class(spark):
                                    "outcome string, x double, y double, w double")
     found = {(r["outcome"], r["dominant_category"]): tuple(r)[2:] for r in outcomes.rate_by_class(inputs).collect()}
     assert found == {("o", 1): (2, 4.0, 17.5, 1.0), ("o", 3): (1, 2.0, 35.0, 2.0), ("p", 2): (1, 0.0, None, None)}
+
+
+SUMMARY = "county_code double, county_name string, dominant_category int, avg_category double"
+OUTCOMES = "outcome string, County_Code double, Population double, Crude_Rate double, rate_text string, line int"
+
+
+def study_tables(spark):
+    zones = spark.createDataFrame([(1001.0, "A", 1, 1.2), (1003.0, "B", 3, 2.5), (1005.0, "C", None, None),
+                                   (1007.0, "D", 2, 2.0)], SUMMARY)
+    rows = spark.createDataFrame([
+        ("o", 1001.0, 100.0, 30.0, "30", 1), ("o", 1001.0, 300.0, 26.0, "26", 2), ("o", 1003.0, 500.0, None, "Suppressed", 3),
+        ("o", 1005.0, 50.0, 20.0, "20", 4), ("o", 9999.0, 10.0, 5.0, "5", 5), ("o", None, 10.0, 5.0, "5", 6),
+        ("p", 1007.0, 200.0, 7.0, "7", 1)], OUTCOMES)
+    return zones, rows
+
+
+def test_outcome_rows_meet_their_zones(spark):
+    zones, rows = study_tables(spark)
+    joined = outcomes.zone_outcomes(zones, rows)
+    found = sorted((r["outcome"], r["county_name"], r["line"] or 0, r["rate_text"]) for r in joined.collect())
+    assert found == [("o", "A", 1, "30"), ("o", "A", 2, "26"), ("o", "B", 3, "Suppressed"), ("o", "C", 4, "20"),
+                     ("o", "D", 0, None), ("p", "A", 0, None), ("p", "B", 0, None), ("p", "C", 0, None), ("p", "D", 1, "7")]
+    assert outcomes.zone_outcomes(zones, rows.limit(0)).count() == 0
+    audit = {r["outcome"]: tuple(r)[1:] for r in outcomes.outcome_match_audit(zones, rows).collect()}
+    assert audit == {"o": (4, 3, 1, 2, 2), "p": (4, 1, 3, 0, 1)}
+    usable = outcomes.regression_inputs(outcomes.matched_rows(zones, rows)).collect()
+    assert sorted((r["outcome"], r["x"], r["y"], r["w"]) for r in usable) == [
+        ("o", 1.0, 26.0, 300.0), ("o", 1.0, 30.0, 100.0), ("p", 2.0, 7.0, 200.0)]
+
+
+def test_scatter_sizes(spark):
+    inputs = spark.createDataFrame([("o", 1.0, 1.0, 9.0, 100.0), ("o", 2.0, 2.0, 8.0, 200.0), ("o", 3.0, 4.0, 7.0, 500.0),
+                                    ("p", 1.0, 1.0, 5.0, 70.0)], "outcome string, county_code double, x double, y double, w double")
+    found = sorted(map(tuple, distribution.weighted_scatter(inputs).collect()))
+    assert found == [("o", 1.0, 1.0, 9.0, 20.0), ("o", 2.0, 2.0, 8.0, 65.0), ("o", 3.0, 4.0, 7.0, 200.0),
+                     ("p", 1.0, 1.0, 5.0, 20.0)]
+
+
+def test_correlation_of_outcomes(spark):
+    x, y, w, mean = [1.0, 2.0, 4.0, 3.0], [3.0, 9.0, 8.0, 4.0], [1.0, 4.0, 2.0, 1.0], [1.1, 2.5, 3.0, 2.9]
+    inputs = spark.createDataFrame([("o", float(k), *v, k) for k, v in enumerate(zip(x, y, w, mean))],
+                                   "outcome string, county_code double, x double, y double, w double, avg_category double, line int")
+    found = outcomes.outcome_correlation(inputs).first()
+    assert found["n"] == 4 and found["slope"] == pytest.approx(np.polyfit(x, y, 1, w=np.sqrt(w))[0])
+    assert found["corr_dominant_class"] == pytest.approx(np.corrcoef(x, y)[0, 1])
+    assert found["corr_mean_class"] == pytest.approx(np.corrcoef(mean, y)[0, 1])
+
+
+def test_study_reads_its_tables_by_name(spark, tmp_path):
+    name, place = "study_of_tests", str(tmp_path / "study")
+    zones, _ = study_tables(spark)
+    database.start_clean(spark, name, place)
+    names = database.load_exports(ingest.ExportFolder(folder(spark, ("a.xls", 0, FIRST), ("b.xls", 0, SECOND))), name, place)
+    assert names == ["a", "b"] and database.write_table(zones, name, place, database.SUMMARY_TABLE)
+    found = {table: sorted(tuple(r)[2:] for r in database.fit_rows(spark, table, name).collect()) for table in names}
+    assert found == {"a": [(1.0, 26.0, 100000.0), (1.0, 30.0, 100000.0)],
+                     "b": [(1.0, 30.0, 100000.0), (2.0, 40.0, 100000.0)]}
+    database.start_clean(spark, name, place)
+    assert spark.catalog.listTables(name) == []

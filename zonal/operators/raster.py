@@ -164,46 +164,67 @@ def rated_points(files: DataFrame, pixels: DataFrame) -> DataFrame:
                           (F.col("rating") / F.col("scale")).alias("confidence"))
 
 
+def _square(x: Column, y: Column, albers: bool) -> list[Column]:
+    """Which square of the plane holds a place: 100 km wide in Albers metres, one degree wide otherwise."""
+    side = 100_000.0 if albers else 1.0
+    return [F.lit(albers).alias("albers"), F.floor(x / side).alias("i"), F.floor(y / side).alias("j")]
+
+
+def file_squares(files: DataFrame) -> DataFrame:
+    """The squares that each raster file may cover: albers, i, j, then path, transform, height and width."""
+    t, albers = F.col("transform"), F.coalesce(is_albers(F.col("crs")), F.lit(False))
+    side = F.when(albers, 100_000.0).otherwise(1.0)
+    corners = [(row, col) for row in (F.lit(0), F.col("height")) for col in (F.lit(0), F.col("width"))]
+
+    def squares(places: list[Column]) -> Column:
+        margin = 1e-6  # for rounding
+        return F.explode(F.sequence(F.floor(F.least(*places) / side - margin), F.floor(F.greatest(*places) / side + margin)))
+
+    x, y = ([t[k] * col + t[k + 1] * row + t[m] for row, col in corners] for k, m in ((0, 2), (3, 5)))
+    return files.withColumn("albers", albers).withColumn("i", squares(x)).withColumn("j", squares(y)).select(
+        "albers", "i", "j", "path", "transform", "height", "width")
+
+
 def layer_cell_agreement(files: DataFrame, pixels: DataFrame) -> DataFrame:
     """How often each domestic class meets each public class, over all valid domestic pixels.
 
-    Every domestic centre is brought into the grid of the public files that
-    cover it, so the layers meet in an equi-join on (file, row, column).
+    A domestic centre finds the public files near it by the square that it lies
+    in, and is brought into their grids, so the layers meet in an equi-join on
+    (file, row, column). A pixel that meets several public files counts for
+    each; one that meets none counts once, with a NULL class.
     """
     points = pixel_points(files, pixels)
-    albers = lonlat_to_albers(F.col("longitude"), F.col("latitude"))
-    domestic = points.where(F.col("well_type") == "domestic").select(
-        "path", "row", "col", F.col("category").alias("domestic_class"), "longitude", "latitude",
-        albers[0].alias("east"), albers[1].alias("north"))
-    grids = files.where(F.col("layer") == "public").agg(F.collect_list(F.struct(
-        F.col("path"), F.col("transform").alias("t"), F.col("height"), F.col("width"),
-        F.coalesce(is_albers(F.col("crs")), F.lit(False)).alias("albers"))))
-
-    def place(grid: Column) -> Column:
-        t = grid["t"]
-        x = F.when(grid["albers"], F.col("east")).otherwise(F.col("longitude")) - t[2]
-        y = F.when(grid["albers"], F.col("north")).otherwise(F.col("latitude")) - t[5]
-        area = t[0] * t[4] - t[1] * t[3]
-        return F.struct(grid["path"].alias("path"), grid["height"].alias("height"), grid["width"].alias("width"),
-                        F.floor((t[0] * y - t[3] * x) / area).alias("row"),
-                        F.floor((t[4] * x - t[1] * y) / area).alias("col"))
-
-    def on_grid(p: Column) -> Column:
-        return (p["row"] >= 0) & (p["row"] < p["height"]) & (p["col"] >= 0) & (p["col"] < p["width"])
-
-    placed = domestic.withColumn("grids", grids.scalar()).withColumn(
-        "at", F.explode_outer(F.filter(F.transform("grids", place), on_grid)))
-    placed = placed.select("path", "row", "col", "domestic_class", F.col("at.path").alias("public_path"),
-                           F.col("at.row").cast("int").alias("public_row"),
-                           F.col("at.col").cast("int").alias("public_col"))
+    domestic = points.where(F.col("well_type") == "domestic").withColumnRenamed("category", "domestic_class")
+    lon, lat = F.col("longitude"), F.col("latitude")
+    albers = lonlat_to_albers(lon, lat)
+    placed = domestic.select("path", "row", "col", "domestic_class", lon, lat, albers[0].alias("east"),
+                             albers[1].alias("north")).withColumn("place", F.explode(F.array(*[
+                                 F.struct(*_square(x, y, kind), x.alias("x"), y.alias("y")) for x, y, kind in (
+                                     (F.col("east"), F.col("north"), True), (lon, lat, False))])))
+    placed = placed.select("path", "row", "col", "domestic_class", "place.*")
+    grids = file_squares(files.where(F.col("layer") == "public")).withColumnRenamed("path", "public_path")
+    near = join_small(placed, grids, ["albers", "i", "j"])
+    t = F.col("transform")
+    x, y, area = F.col("x") - t[2], F.col("y") - t[5], t[0] * t[4] - t[1] * t[3]
+    near = near.select("path", "row", "col", "domestic_class", "public_path", "height", "width",
+                       F.floor((t[0] * y - t[3] * x) / area).alias("public_row"),
+                       F.floor((t[4] * x - t[1] * y) / area).alias("public_col"))
+    near = near.where("public_row >= 0 AND public_row < height AND public_col >= 0 AND public_col < width")
     public = points.where(F.col("well_type") == "public").select(
-        F.col("path").alias("public_path"), F.col("row").alias("public_row"), F.col("col").alias("public_col"),
-        F.col("category").alias("public_class"))
-    # A pixel that meets several public files counts for each; one that meets none counts once.
-    met = placed.join(public, ["public_path", "public_row", "public_col"], "left").groupBy(
+        F.col("path").alias("public_path"), F.col("row").cast("bigint").alias("public_row"),
+        F.col("col").cast("bigint").alias("public_col"), F.col("category").alias("public_class"))
+    # One class per public file over the pixel; most pixels lie under one file.
+    met = near.join(public, ["public_path", "public_row", "public_col"]).groupBy(
         "path", "row", "col", "domestic_class").agg(F.collect_list("public_class").alias("met"))
-    return met.select("domestic_class", F.explode_outer("met").alias("public_class")).groupBy(
-        "domestic_class", "public_class").agg(F.count(F.lit(1)).alias("cells"))
+
+    def counted(public_class: Column, n: int) -> Column:
+        return F.struct(public_class.cast("int").alias("public_class"), F.lit(n).alias("n"))
+
+    # All pixels start as having met none; each that met some is taken off there.
+    moved = F.concat(F.transform("met", lambda c: counted(c, 1)), F.array(counted(F.lit(None), -1)))
+    rows = domestic.select("domestic_class", counted(F.lit(None), 1).alias("c")).unionByName(
+        met.select("domestic_class", F.explode(moved).alias("c")))
+    return rows.groupBy("domestic_class", "c.public_class").agg(F.sum("c.n").alias("cells")).where("cells > 0")
 
 
 def category_value_counts(points: DataFrame) -> DataFrame:
