@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from zonal.functions import ordering
 from zonal.functions.ordering import global_position
 from zonal.operators import distribution
 
@@ -90,3 +91,21 @@ def test_global_position(spark):
     rows = out.orderBy("pos").collect()
     assert [r["pos"] for r in rows] == list(range(1, 5001))
     assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
+
+
+def test_only_the_ranges_of_a_page_are_sorted(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = [(None if k % 50 == 0 else float(k % 900), int(v)) for k, v in enumerate(rng.permutation(2000))]
+    table = spark.createDataFrame(rows, "a double, b int")
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0.0, r[1]))
+    sorted_rows = []
+
+    def counted(df, *args):
+        sorted_rows.append(df.count())
+        return global_position(df, *args)
+    monkeypatch.setattr(ordering, "global_position", counted)
+    for first, last in ((1, 50), (1001, 1050), (1990, 2040), (2001, 2050)):
+        found = ordering.rows_between(table, ["a", "b"], first, last).orderBy("position").collect()
+        assert [tuple(r) for r in found] == [(*r, k) for k, r in enumerate(expected, 1) if first <= k <= last]
+    assert max(sorted_rows) < 200 and sorted_rows[-1] == 0
+    assert ordering.rows_between(table.limit(0), ["a", "b"], 1, 50).count() == 0

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonal.functions.numeric import round_half_even, safe_ratio
+from zonal.functions.ordering import rows_between
 from zonal.operators.raster import CLASSES, LAYERS
 from zonal.session import stored
 
@@ -174,16 +175,12 @@ def layer_agreement(summary: DataFrame) -> DataFrame:
 def table_page(summary: DataFrame, page: int = 1, name_filter: str = "",
                page_size: int = 50) -> DataFrame:
     """One page of the summary under a case-insensitive name filter, in layout order."""
-    from zonal.functions.ordering import global_position
     rows = summary
     if name_filter:
         rows = rows.where(F.lower(F.col("county_name")).contains(name_filter.lower()))
-    order = [F.col(c).asc() for c in summary_columns()]
-    numbered = global_position(rows, order, "position")
-    lo, hi = page_size * (page - 1) + 1, page_size * page
-    return (numbered.where(F.col("position").between(lo, hi))
-            .select("position", "county_code", "county_name", "total_grid_cells",
-                    "avg_category", "dominant_category").orderBy("position"))
+    found = rows_between(rows, summary_columns(), page_size * (page - 1) + 1, page_size * page)
+    return found.select("position", "county_code", "county_name", "total_grid_cells",
+                        "avg_category", "dominant_category").orderBy("position")
 
 
 def match_rate(assigned: DataFrame) -> DataFrame:
