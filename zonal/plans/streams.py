@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonal.session import scratch_path
 from zonal.sources import read_raster_files, read_zones, table_path
+from zonal.sources.batch_log import read_batches
 from zonal.streaming import exports as export_stream
 from zonal.streaming import pixels as pixel_stream
 
@@ -23,8 +24,8 @@ def _source(data_dir: str, name: str) -> str:
 def stream_raster_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     run = scratch_path(spark, "stream-points")
     pixel_stream.run_points_stream(spark, _source(data_dir, "raster_pixels"),
-                                   read_raster_files(spark, data_dir), f"{run}/points", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/points")
+                                   read_raster_files(spark, data_dir), run, f"{run}/checkpoint")
+    return read_batches(spark, run, "points", "points").select("longitude", "latitude", "well_type", "category")
 
 
 def stream_zone_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

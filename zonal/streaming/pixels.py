@@ -1,10 +1,11 @@
 """Pixel strips as a stream: points and per-zone class counts kept current.
 
 Pixels are read from a landing location (folder or glob) with Structured
-Streaming. A pixel is remembered in the de-duplication state by its key
-(path, row, col), so repeats and late copies add nothing, across restarts
-too: the state and the sink's commit log live under the checkpoint folder.
-The file table and the zone index are static sides of stream-static joins.
+Streaming. Each micro-batch is extracted as the batch job would, and leaves out
+the pixels that earlier batches brought. Those are known by their key (path, row,
+col), which is stored with what was made of them, so repeats and late copies add
+nothing, and a batch that is run again after a stop adds only what it still lacks.
+What is remembered lies in files and takes no memory, however many pixels arrived.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from zonal.functions.sizing import fits_broadcast
+from zonal.functions.sizing import fits_broadcast, join_small
 from zonal.operators import raster, spatial
+from zonal.sources.batch_log import append_batch, has_batches, read_batches
 
 PIXEL_SCHEMA = StructType([
     StructField("path", StringType()), StructField("band", IntegerType()),
@@ -29,6 +31,34 @@ def pixel_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
+def new_points(pixels: DataFrame, files: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Points of the valid pixels of a batch that are not in ``seen`` (path, row, col)."""
+    points = raster.pixel_points(files, pixels)
+    if seen is None:
+        return points
+    # Only files that the batch has pixels of can hold a repeat.
+    near = join_small(seen.select("path", "row", "col"), pixels.select("path").distinct(), ["path"], "left_semi",
+                      raster.FILE_BROADCAST_ROWS)
+    return points.join(near, ["path", "row", "col"], "left_anti")
+
+
+def _run(pixels: DataFrame, apply, checkpoint: str) -> None:
+    query = (pixels.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def run_points_stream(spark: SparkSession, source: str, files: DataFrame, output: str,
+                      checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+    """Append every new valid pixel's point, with its key, to the table ``points`` in ``output``; stops when caught up."""
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        session = batch.sparkSession
+        seen = read_batches(session, output, "points", "points") if has_batches(session, output, "points") else None
+        append_batch(output, {"points": new_points(batch, files, seen)})
+
+    _run(pixel_stream(spark, source, max_files_per_trigger), append, checkpoint)
+
+
 def stream_pixel_points(pixels: DataFrame, files: DataFrame) -> DataFrame:
     """Valid band-1 pixels of registered files, each key once, located as points."""
     meta = files.select("path", "layer", "transform", "crs", "nodata")
@@ -41,16 +71,6 @@ def stream_pixel_points(pixels: DataFrame, files: DataFrame) -> DataFrame:
                           F.col("layer").alias("well_type"), F.col("value").cast("int").alias("category"))
 
 
-def run_points_stream(spark: SparkSession, source: str, files: DataFrame, output: str,
-                      checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Append every new valid pixel's point to a Parquet table; stops when caught up."""
-    points = stream_pixel_points(pixel_stream(spark, source, max_files_per_trigger), files)
-    query = (points.select("longitude", "latitude", "well_type", "category").writeStream
-             .format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(output))
-    query.awaitTermination()
-
-
 def run_zone_counts_stream(spark: SparkSession, source: str, files: DataFrame, zones: DataFrame,
                            output: str, checkpoint: str, cell_size: float | None = None,
                            max_files_per_trigger: int | None = None) -> None:
