@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from zonal.plans import cells
-from zonal.sources import read_raster_files, read_raster_pixels
+from zonal.sources import read_raster_files, read_raster_pixels, read_zones
 from zonal.sources.batch_log import read_batches
 from zonal.streaming import pixels as stream
 
@@ -39,3 +39,14 @@ def test_points_go_on_after_a_stop(spark, sf001, landing, tmp_path):
     found = read_batches(spark, out, "points", "points").select("longitude", "latitude", "well_type", "category")
     assert rows(found) == rows(cells.raster_to_points(spark, sf001))
     assert not Path(checkpoint, "state").exists()
+
+
+def test_zone_counts_go_on_after_a_stop(spark, sf001, landing, tmp_path):
+    folder, deliver = landing
+    files, zones = read_raster_files(spark, sf001), read_zones(spark, sf001)
+    out, checkpoint = str(tmp_path / "out"), tmp_path / "checkpoint"
+    for k in (0, 1):
+        deliver(k)
+        stream.run_zone_counts_stream(spark, folder, files, zones, out, str(checkpoint), max_files_per_trigger=1)
+    assert rows(spark.read.parquet(out)) == rows(cells.zone_layer_class_counts(spark, sf001))
+    assert not Path(checkpoint, "state").exists()

@@ -12,11 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def new_batch() -> str:
+    return f"b-{uuid.uuid4().hex}"
+
+
+def write_part(folder: str, name: str, batch: str, rows: DataFrame) -> DataFrame:
+    """Write the rows that a batch has of one table, and read them back."""
+    path = f"{folder}/{name}/batch={batch}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def append_batch(folder: str, tables: dict[str, DataFrame]) -> None:
     """Write one batch; the last of ``tables`` commits it."""
-    batch = f"b-{uuid.uuid4().hex}"
+    batch = new_batch()
     for name, rows in tables.items():
-        rows.write.parquet(f"{folder}/{name}/batch={batch}")
+        write_part(folder, name, batch, rows)
 
 
 def has_batches(spark: SparkSession, folder: str, name: str) -> bool:

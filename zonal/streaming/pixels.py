@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from zonal.functions.sizing import fits_broadcast, join_small
+from zonal.functions.sizing import join_small
 from zonal.operators import raster, spatial
-from zonal.sources.batch_log import append_batch, has_batches, read_batches
+from zonal.sources.batch_log import append_batch, has_batches, new_batch, read_batches, write_part
 
 PIXEL_SCHEMA = StructType([
     StructField("path", StringType()), StructField("band", IntegerType()),
@@ -59,37 +59,29 @@ def run_points_stream(spark: SparkSession, source: str, files: DataFrame, output
     _run(pixel_stream(spark, source, max_files_per_trigger), append, checkpoint)
 
 
-def stream_pixel_points(pixels: DataFrame, files: DataFrame) -> DataFrame:
-    """Valid band-1 pixels of registered files, each key once, located as points."""
-    meta = files.select("path", "layer", "transform", "crs", "nodata")
-    meta = F.broadcast(meta) if fits_broadcast(meta, raster.FILE_BROADCAST_ROWS) else meta
-    rows = raster.band1(pixels).join(meta, ["path"], "inner")
-    valid = rows.where(raster.is_valid(F.col("value"), F.col("nodata")))
-    unique = valid.dropDuplicates(["path", "row", "col"])
-    located = raster.locate(unique)
-    return located.select("path", "row", "col", "longitude", "latitude",
-                          F.col("layer").alias("well_type"), F.col("value").cast("int").alias("category"))
-
-
 def run_zone_counts_stream(spark: SparkSession, source: str, files: DataFrame, zones: DataFrame,
                            output: str, checkpoint: str, cell_size: float | None = None,
                            max_files_per_trigger: int | None = None) -> None:
     """Keep (county_code, well_type, category) cell counts current as pixels arrive.
 
-    Counts live in the aggregation state; every micro-batch rewrites the small
-    counts table (one row per zone, layer and class) from that state, so a
-    replayed batch writes the same table again.
+    Every micro-batch adds its new pixels, with their zones, and the counts of these
+    to a log under the checkpoint folder, and rewrites the small counts table (one row
+    per zone, layer and class) from all counts there.
     """
     index, small, g = spatial.prepare_index(zones, cell_size)
-    points = stream_pixel_points(pixel_stream(spark, source, max_files_per_trigger), files)
-    matched = spatial.point_zone_matches(points, index, "longitude", "latitude", g, broadcast=small)
-    counts = (matched.select(F.explode("matches").alias("m"), "well_type", "category")
-              .groupBy(F.col("m.GEOID").alias("county_code"), "well_type", "category")
-              .agg(F.count(F.lit(1)).alias("cells")))
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    log = f"{checkpoint}/counted"
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    def count(batch: DataFrame, _batch_id: int) -> None:
+        session = batch.sparkSession
+        seen = read_batches(session, log, "pixels", "counts") if has_batches(session, log, "counts") else None
+        points = new_points(batch, files, seen)
+        matched = spatial.point_zone_matches(points, index, "longitude", "latitude", g, broadcast=small)
+        name = new_batch()
+        pixels = write_part(log, "pixels", name, matched.select(
+            "path", "row", "col", "well_type", "category", F.col("matches.GEOID").alias("zones")))
+        write_part(log, "counts", name, pixels.select(F.explode("zones").alias("county_code"), "well_type", "category")
+                   .groupBy("county_code", "well_type", "category").agg(F.count(F.lit(1)).alias("cells")))
+        read_batches(session, log, "counts", "counts").groupBy("county_code", "well_type", "category").agg(
+            F.sum("cells").alias("cells")).write.mode("overwrite").parquet(output)
+
+    _run(pixel_stream(spark, source, max_files_per_trigger), count, checkpoint)
