@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -197,6 +198,20 @@ def test_language_model_prefers_familiar_text(spark):
     assert found[3]["n_words"] == 0 and found[3]["per_word"] is None
 
 
+def test_training_predicts_every_word(monkeypatch):
+    monkeypatch.setattr(language_model, "HELD", 3_000)
+    monkeypatch.setattr(language_model, "RUN", 100)
+    texts = [prose(seed, 7 * seed) for seed in range(60)] + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    start = language_model._flat(language_model.first_weights())
+    for turns in (1, 2, 3):
+        seen = 0
+        for turn in range(turns):
+            parts = pa.Table.from_batches(language_model._train_partition(start, turn, turns)(iter([batch])))
+            seen += max(n for n in parts["seen"].to_pylist() if n)
+        assert seen == sum(len((text or "").split()) for text in texts)
+
+
 def test_likelihood_equals_sums_over_single_words(spark, docs):
     model = language_model.train_model(docs)
     w, edge = model.weights, [language_model.CODES] * language_model.EDGE

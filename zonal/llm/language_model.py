@@ -14,8 +14,8 @@ the words that make up more than one in ``COMMON`` of all words (there are fewer
 one extra occurrence of its code with all other new words.
 
 Training covers every document. Each task goes through its own partition in runs of
-neighbouring words. Each round predicts all words of one run in ``TURNS``, and the next
-round takes the runs after those. Weights are averaged in slices by a shuffle, and the
+neighbouring words. The rounds take turns at the runs, so that together they predict every
+word of every document once. Weights are averaged in slices by a shuffle, and the
 next round starts from the average. Only one set of weights reaches the driver.
 A lost task starts again from the same weights and gives the same result.
 
@@ -45,7 +45,6 @@ WIDTH = 32
 PLACES = (-3, -2, -1, 1, 2, 3)
 EDGE = max(PLACES)
 RUN = 2048
-TURNS = 3
 ROUNDS = 2
 RATE = 0.1
 SLICES = 16
@@ -121,7 +120,9 @@ def _forward(w: dict, codes: np.ndarray) -> tuple[np.ndarray, ...]:
     high, low = np.divmod(np.minimum(codes[EDGE:-EDGE], CODES - 1), HALF)
     # The second half of a code is predicted with the first half known.
     informed = hidden + w["known"].take(high, 0)
-    logits = np.stack([w["first"].T @ hidden.T, w["second"].T @ informed.T])
+    logits = np.empty((2, HALF, n), np.float32)
+    np.matmul(w["first"].T, hidden.T, out=logits[0])
+    np.matmul(w["second"].T, informed.T, out=logits[1])
     logits += np.stack([w["first_bias"], w["second_bias"]])[:, :, None]
     logits -= logits.max(axis=1, keepdims=True)
     return around, hidden, informed, high, low, logits
@@ -136,10 +137,12 @@ def log_probabilities(w: dict, codes: np.ndarray) -> np.ndarray:
     return found[codes[EDGE:-EDGE] < CODES]
 
 
-def _sums(rows: np.ndarray, keys: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows of each key."""
-    cells = (keys[:, None] * WIDTH + np.arange(WIDTH)).ravel()
-    return np.bincount(cells, rows.ravel(), size * WIDTH).reshape(size, WIDTH).astype(np.float32)
+def _sums(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that occur, in order, and the sum of the rows of each."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[starts], np.add.reduceat(rows[order], starts, axis=0)
 
 
 def train_step(w: dict, sums: dict, codes: np.ndarray) -> int:
@@ -159,16 +162,19 @@ def train_step(w: dict, sums: dict, codes: np.ndarray) -> int:
     near, places = np.zeros_like(around), np.empty_like(w["places"])
     for k, place in enumerate(PLACES):
         part = slice(EDGE + place, EDGE + place + n)
-        places[k] = (around[part] * back).sum(axis=0)
+        places[k] = np.einsum("ij,ij->j", around[part], back)
         near[part] += back * w["places"][k]
-    grad = {"first": (off[0] @ hidden).T, "first_bias": off[0].sum(axis=1), "second": (off[1] @ informed).T,
-            "second_bias": off[1].sum(axis=1), "known": _sums(back2, high, HALF),
-            "vectors": _sums(near, codes, CODES + 1), "places": places}
+    # Only codes that the run holds have a gradient for their vectors.
+    every = slice(None)
+    grad = {"first": (every, (off[0] @ hidden).T), "first_bias": (every, off[0].sum(axis=1)),
+            "second": (every, (off[1] @ informed).T), "second_bias": (every, off[1].sum(axis=1)),
+            "known": _sums(back2, high), "vectors": _sums(near, codes), "places": (every, places)}
     seen = int(real.sum())
-    for name, g in grad.items():
+    for name, (rows, g) in grad.items():
         g = g / seen
-        sums[name] += g * g
-        w[name] -= RATE * g / (np.sqrt(sums[name]) + 1e-6)
+        squares = sums[name][rows] + g * g
+        sums[name][rows] = squares
+        w[name][rows] -= RATE * g / (np.sqrt(squares) + 1e-6)
     return seen
 
 
@@ -196,8 +202,8 @@ def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
         schema=schema)
 
 
-def _train_partition(start: np.ndarray, turn: int):
-    """Weights after training on a partition, in slices; the first round also counts its words."""
+def _train_partition(start: np.ndarray, turn: int, turns: int):
+    """Weights after training on a partition, in slices; the first of ``turns`` rounds also counts its words."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w, seen, held, size = _shaped(start), 0, [], 0
         sums = {name: np.full(shape, 1e-4, np.float32) for name, shape in SHAPES.items()}
@@ -206,9 +212,9 @@ def _train_partition(start: np.ndarray, turn: int):
         def learn() -> int:
             codes = lexicon.coded(held)
             places = len(codes) - 2 * EDGE
-            run = max(1, min(RUN, -(-places // TURNS)))
+            run = max(1, min(RUN, -(-places // turns)))
             return sum(train_step(w, sums, codes[k:k + run + 2 * EDGE])
-                       for k in range(turn % TURNS * run, places, TURNS * run))
+                       for k in range(turn * run, places, turns * run))
 
         def counted() -> np.ndarray:
             found = np.bincount(np.concatenate(held), minlength=len(lexicon))
@@ -259,7 +265,7 @@ def train_model(docs: DataFrame, rounds: int = ROUNDS) -> Model:
     """A network trained on all documents (doc_id, text), and the count of their words."""
     flat, words = _flat(first_weights()), None
     for turn in range(rounds):
-        trained = docs.select("doc_id", "text").mapInArrow(_train_partition(flat, turn), f"{SLICE}, {WORD}")
+        trained = docs.select("doc_id", "text").mapInArrow(_train_partition(flat, turn, rounds), f"{SLICE}, {WORD}")
         if turn == 0:
             trained = stored(trained, "language-model")
             words = stored(trained.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")),
