@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 import tempfile
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from zonal.functions import crs
 from zonal.operators import distribution, ingest, outcomes, raster, regression, spatial, summary
-from zonal.plans import database, incremental
+from zonal.plans import cells, database, incremental, study
 from pyspark.sql import functions as F
 
 T0 = dt.datetime(2025, 1, 1)
@@ -212,3 +213,14 @@ def test_study_reads_its_tables_by_name(spark, tmp_path):
                      "b": [(1.0, 30.0, 100000.0), (2.0, 40.0, 100000.0)]}
     database.start_clean(spark, name, place)
     assert spark.catalog.listTables(name) == []
+
+
+def test_match_audit_extracts_the_cells_once(spark, sf001):
+    # The result reads the stored summary, not the pixels for each use of it.
+    files = study.outcome_match_audit(spark, sf001).inputFiles()
+    assert files and not any("raster_pixels" in name for name in files)
+
+
+def test_raster_checks_shuffle_compact_keys(spark, sf001):
+    plan = cells.raster_checks(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\([^)]*file_key", plan)
