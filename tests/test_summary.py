@@ -2,7 +2,8 @@
 
 import pytest
 
-from zonal.operators import summary
+from zonal.operators import raster, summary
+from zonal.plans import cells as cell_flow
 
 SCHEMA = "longitude double, latitude double, well_type string, county_code string, county_name string, category int"
 
@@ -74,3 +75,19 @@ def test_match_rate_and_names(spark, assigned):
     assert (m["total"], m["matched"], m["unmatched"]) == (len(assigned), len(assigned) - 1, 1)
     names = summary.top_zone_names(df).collect()
     assert names[0]["county_name"] == "Gamma" and names[0]["rank"] == 1
+
+
+def test_runs_of_pixels_give_the_summary_of_single_points(spark, sf001):
+    assert cell_flow.zonal_summary(spark, sf001).collect() == summary.zonal_summary(
+        cell_flow.assign_zones(spark, sf001)).collect()
+
+
+def test_blocks_hold_each_pixel_once(spark):
+    files = spark.createDataFrame(
+        [("a.tif", "domestic", 2, 130, [0.1, 0.0, 0.0, 0.0, -0.1, 0.0], None, 255.0)],
+        "path string, layer string, height int, width int, transform array<double>, crs string, nodata double")
+    values = {0: 1.0, 1: 4.0, 63: 2.0, 64: 2.0, 65: 9.0, 66: 255.0, 67: float("nan")}
+    pixels = spark.createDataFrame([("a.tif", 1, 0, col, v) for col, v in values.items()] * 2,
+                                   "path string, band int, row int, col int, value double")
+    blocks = raster.pixel_blocks(files, pixels).orderBy("block").select("block", *raster.BLOCK_CLASSES).collect()
+    assert [tuple(b) for b in blocks] == [(0, 0, 1, -(1 << 63), 0, 2), (1, 2, 0, 1, 0, 0)]
