@@ -75,6 +75,12 @@ def test_lines_keep_fields(exports):
     assert lines[("2020 rates.v2.csv", 2)]["fields"][0] == "Alpha, AB"
 
 
+def test_lines_do_not_search_their_file_again(exports):
+    # The header's place is found per file, below the step that makes a row of each line.
+    plan = folder.export_lines(exports)._jdf.queryExecution().optimizedPlan().toString()
+    assert "array_position" in plan and "array_position" not in plan[:plan.index("Generate posexplode")]
+
+
 def test_row_rule_and_rejects(exports):
     audit = {r["file_name"]: r for r in ingest.ingest_row_audit(exports).collect()}
     name = "Underlying Cause of Death, 1999-2020-non AD.xls"
