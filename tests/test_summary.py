@@ -91,3 +91,17 @@ def test_blocks_hold_each_pixel_once(spark):
                                    "path string, band int, row int, col int, value double")
     blocks = raster.pixel_blocks(files, pixels).orderBy("block").select("block", *raster.BLOCK_CLASSES).collect()
     assert [tuple(b) for b in blocks] == [(0, 0, 1, -(1 << 63), 0, 2), (1, 2, 0, 1, 0, 0)]
+
+
+def row_of_pixels(spark, cols, size):
+    """A registered file with one row of pixels of class 1, from longitude 0 on."""
+    files = spark.createDataFrame(
+        [("a.tif", "domestic", 1, cols, [size, 0.0, 0.0, 0.0, -size, 0.0], None, 255.0)],
+        "path string, layer string, height int, width int, transform array<double>, crs string, nodata double")
+    pixels = spark.range(cols).selectExpr("'a.tif' AS path", "1 AS band", "0 AS row", "int(id) AS col", "1.0D AS value")
+    return files, pixels
+
+
+def test_blocks_are_spread_by_number(spark):
+    plan = raster.pixel_blocks(*row_of_pixels(spark, 128, 0.001))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
