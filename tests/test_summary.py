@@ -2,7 +2,7 @@
 
 import pytest
 
-from zonal.operators import raster, summary
+from zonal.operators import raster, spatial, summary
 from zonal.plans import cells as cell_flow
 
 SCHEMA = "longitude double, latitude double, well_type string, county_code string, county_name string, category int"
@@ -105,3 +105,15 @@ def row_of_pixels(spark, cols, size):
 def test_blocks_are_spread_by_number(spark):
     plan = raster.pixel_blocks(*row_of_pixels(spark, 128, 0.001))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_blocks_away_from_borders_stay_whole(spark):
+    ring = [(-1.0, -1.0), (0.1, -1.0), (0.1, 1.0), (-1.0, 1.0), (-1.0, -1.0)]
+    zones = spark.createDataFrame([("01001", "Alpha", "01", [ring], None)], (
+        "GEOID string, NAME string, STATEFP string, rings array<array<struct<x: double, y: double>>>, crs string"))
+    blocks = raster.block_runs(raster.pixel_blocks(*row_of_pixels(spark, 128, 0.001)))
+    runs = spatial.with_uniform(raster.cut_runs(spatial.with_uniform(blocks, zones)), zones)
+    points = spatial.assign_zones(raster.run_points(runs), zones).collect()
+    # The border runs through the second block, between its pixels 35 and 36.
+    assert sorted(p["class_1"] for p in points) == [1] * 8 + [8] * 7 + [64]
+    assert sum(p["class_1"] for p in points if p["county_code"] == "01001") == 100
