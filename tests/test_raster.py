@@ -119,3 +119,36 @@ def test_conflicting_repeats_treat_nan_as_one_value(spark):
     ], PIXEL_SCHEMA)
     checks = {r["rule"]: r["violations"] for r in raster.raster_checks(files, pix).collect()}
     assert (checks["repeated_rows"], checks["conflicting_repeats"]) == (3, 2)
+
+
+@pytest.mark.parametrize("far", [False, True])
+def test_layers_agree_place_by_place(spark, inputs, far):
+    files, pixels = inputs
+    east = [0.5, 0.0, -99.0, 0.0, -0.5, 40.0]
+    rows = [("c.tif", "public", 1, 3, 4, east, "EPSG:4326", None, "uint8", WHEN)]
+    if far:  # a file in metres that no domestic pixel meets
+        rows.append(("d.tif", "public", 1, 3, 4, [1000.0, 0.0, 0.0, 0.0, -1000.0, 0.0], "EPSG:5070", None, "uint8", WHEN))
+    files = files.union(files_df(spark, rows))
+    pixels = pixels.union(spark.createDataFrame(
+        grid_pixels("c.tif", [[2] * 4] * 3) + [("c.tif", 1, 0, -4, 3.0)], PIXEL_SCHEMA))  # the last lies off the grid
+    expected = {}
+    for line in GRID:
+        for col, value in enumerate(line):
+            if value != 255:
+                for met in [value, 2] if col > 1 else [value]:
+                    expected[value, met] = expected.get((value, met), 0) + 1
+    found = raster.layer_cell_agreement(files, pixels).collect()
+    assert {(r["domestic_class"], r["public_class"]): r["cells"] for r in found} == expected
+
+    alone = raster.layer_cell_agreement(files.where("path <> 'b.tif'"), pixels).collect()
+    assert {(r["domestic_class"], r["public_class"]): r["cells"] for r in alone} == {
+        (1, None): 3, (2, None): 2, (3, 2): 2, (4, 2): 2}
+
+
+def test_neighbours_of_a_class_share_a_row_before_the_layers_meet(spark, inputs):
+    files, _ = inputs
+    pixels = spark.createDataFrame([("a.tif", 1, 0, col, 1.0 + (col == 5)) for col in range(64)] * 2, PIXEL_SCHEMA)
+    blocks = raster.class_blocks(files.withColumn("file", F.xxhash64("path")), pixels)
+    assert sorted((r["category"], r["n"]) for r in blocks.select("category", F.bit_count("cells").alias("n")).collect()) == [
+        (1, 63), (2, 1)]
+    assert raster.block_pixels(blocks).where("category = 2").first()["col"] == 5
