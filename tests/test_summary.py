@@ -1,5 +1,7 @@
 """Zone summary from labelled cells: ties, empty layers, rounding, checks and rankings."""
 
+import re
+
 import pytest
 
 from zonal.operators import raster, spatial, summary
@@ -117,3 +119,20 @@ def test_blocks_away_from_borders_stay_whole(spark):
     # The border runs through the second block, between its pixels 35 and 36.
     assert sorted(p["class_1"] for p in points) == [1] * 8 + [8] * 7 + [64]
     assert sum(p["class_1"] for p in points if p["county_code"] == "01001") == 100
+
+
+def test_steps_that_place_runs_are_small_enough_to_compile(spark):
+    ring = [(-1.0, -1.0), (0.1, -1.0), (0.1, 1.0), (-1.0, 1.0), (-1.0, -1.0)]
+    zones = spark.createDataFrame([("01001", "Alpha", "01", [ring], None)], (
+        "GEOID string, NAME string, STATEFP string, rings array<array<struct<x: double, y: double>>>, crs string"))
+    blocks = raster.block_runs(raster.pixel_blocks(*row_of_pixels(spark, 128, 0.001)))
+    runs = spatial.with_uniform(raster.cut_runs(spatial.with_uniform(blocks, zones)), zones)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan shows its code only after it ran
+    try:
+        plan = runs.select("*")._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(plan, "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) <= 8000  # the JVM interprets larger methods
